@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # CSV options that keep text exactly: no trimming of leading or trailing spaces, and
 # NULL kept apart from the empty string.
@@ -41,24 +42,19 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantine"
 
 
-def write_split(df: DataFrame, accepted: Column, path: str) -> tuple[DataFrame, DataFrame]:
+def write_split(df: DataFrame, accepted: str, path: str) -> tuple[DataFrame, DataFrame]:
     """Write accepted and quarantined rows of ``df`` in one pass, and read both back.
 
-    ``accepted`` is a boolean column; rows where it is not true go to the quarantine
-    part.  Writing both parts from one scan means the input is parsed once, and reading
-    back from the written table means later steps do not re-run the parse.
+    ``accepted`` names a boolean column of ``df``; rows where it is not true go to the
+    quarantine part, and the column itself is not written.  Both parts are one table partitioned by status, written from a single scan,
+    so the input is parsed once; later steps read the written table (partition pruning
+    picks the part) instead of re-running the parse.
     """
-    flagged = df.withColumn(STATUS_COL, F.when(F.coalesce(accepted, F.lit(False)), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)))
-    flagged.write.mode("overwrite").partitionBy(STATUS_COL).parquet(path)
-    spark = df.sparkSession
-    schema = df.schema
-    ok = spark.read.schema(schema).parquet(f"{path}/{STATUS_COL}={ACCEPTED}") if _exists(spark, f"{path}/{STATUS_COL}={ACCEPTED}") else spark.createDataFrame([], schema)
-    bad = spark.read.schema(schema).parquet(f"{path}/{STATUS_COL}={QUARANTINED}") if _exists(spark, f"{path}/{STATUS_COL}={QUARANTINED}") else spark.createDataFrame([], schema)
+    status = F.when(F.coalesce(F.col(accepted), F.lit(False)), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
+    data = df.withColumn(STATUS_COL, status).drop(accepted)
+    data.write.mode("overwrite").partitionBy(STATUS_COL).parquet(path)
+    schema = StructType([f for f in df.schema.fields if f.name != accepted] + [StructField(STATUS_COL, StringType())])
+    written = df.sparkSession.read.schema(schema).parquet(path)
+    ok = written.where(F.col(STATUS_COL) == ACCEPTED).drop(STATUS_COL)
+    bad = written.where(F.col(STATUS_COL) == QUARANTINED).drop(STATUS_COL)
     return ok, bad
-
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
