@@ -14,6 +14,7 @@ rows never leave the JVM.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -116,6 +117,36 @@ def record_texts(list_col: ColumnOrName) -> Column:
     )
 
 
+# One part of a ``K=V,K=V`` record: key, the ``=`` if present, and the value up to the
+# next ``=`` or ``,``; the rest of the part (``=b`` in ``K=a=b``) is skipped.
+_PAIR = r"(?:^|,)([^,=]*)(=?)([^,=]*)[^,]*"
+
+
+def record_pairs(record: ColumnOrName) -> Column:
+    """The parts of a ``K=V,K=V`` record as a struct of three parallel arrays
+    (``keys``, ``has_value``, ``values``), from one regular expression per array."""
+    r = _col(record)
+    return F.struct(
+        F.regexp_extract_all(r, F.lit(_PAIR), 1).alias("keys"),
+        F.regexp_extract_all(r, F.lit(_PAIR), 2).alias("eq"),
+        F.regexp_extract_all(r, F.lit(_PAIR), 3).alias("values"),
+    )
+
+
+def pair_value(pairs: Column, key: str) -> tuple[Column, Column]:
+    """``(present, value)`` of ``key`` in the output of ``record_pairs``.
+
+    ``present`` is true when some part has exactly that key; ``value`` is the value of
+    the *last* such part (NULL for a part without ``=``).  The last occurrence is found
+    with ``array_position`` on the reversed key array, so no lambda runs per record.
+    """
+    from_end = F.array_position(F.reverse(pairs["keys"]), F.lit(key))
+    present = from_end > 0
+    idx = F.size(pairs["keys"]) - from_end  # zero-based index of the last occurrence
+    value = F.when(present & (F.get(pairs["eq"], idx.cast("int")) == "="), F.get(pairs["values"], idx.cast("int")))
+    return present, value
+
+
 def parse_pairs(record: ColumnOrName) -> Column:
     """``K=V,K=V`` to ``map<string,string>``.
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.maps import count_entries, lookup_count, parse_pairs, record_texts
+from millrace.functions.maps import count_entries, lookup_count, pair_value, parse_pairs, record_pairs, record_texts
 
 # Position of each item's discard count in a production log's discarded map: the logs
 # always list scissor, paper and rock in that order.
@@ -98,21 +98,37 @@ def explode_records(
     """
     if null_row_defaults is None:
         null_row_defaults = {out: 0.0 for _, out, dtype, _ in fields if dtype == "double"}
-    staged = df.select(*keep, F.explode_outer(F.when(F.size(record_texts(col)) > 0, record_texts(col))).alias("_rec"))
-    staged = staged.select(*keep, F.col("_rec"), F.when(F.col("_rec").isNotNull(), parse_pairs(F.col("_rec"))).alias("_m"))
+    texts = record_texts(col)
+    staged = df.select(*keep, F.explode_outer(F.when(F.size(texts) > 0, texts)).alias("_rec"))
+    # Split each record once; the generator keeps the optimizer from inlining the split
+    # into every one of the attribute columns below.
+    staged = staged.select(
+        *keep,
+        F.inline(F.array(F.struct(F.col("_rec"), F.when(F.col("_rec").isNotNull(), record_pairs("_rec")).alias("_pairs")))),
+    )
+    rec = F.col("_rec")
+    pairs = F.col("_pairs")
     if strict:
-        missing = F.filter(F.array(*[F.lit(k) for k, _, _, _ in fields]), lambda k: ~F.map_contains_key(F.col("_m"), k))
+        missing = F.filter(
+            F.array(*[F.when(~pair_value(pairs, k)[0], F.lit(k)) for k, _, _, _ in fields]), lambda k: k.isNotNull()
+        )
         check = F.when(
-            F.col("_m").isNotNull() & (F.size(missing) > 0),
-            F.raise_error(F.concat(F.lit("product record lacks key "), F.get(missing, 0), F.lit(": {"), F.col("_rec"), F.lit("}"))),
+            rec.isNotNull() & (F.size(missing) > 0),
+            F.raise_error(F.concat(F.lit("product record lacks key "), F.get(missing, 0), F.lit(": {"), rec, F.lit("}"))),
         )
         # A filter is never pruned away, so the check runs whatever columns are used later.
         staged = staged.where(F.coalesce(check.cast("boolean"), F.lit(True)))
+    # Two small projections instead of one large one: find each attribute's raw text,
+    # then type it.  This keeps each generated method small enough to be JIT-compiled.
+    raw_cols = []
+    for i, (key, _, _, _) in enumerate(fields):
+        present, raw = pair_value(pairs, key)
+        raw_cols += [present.alias(f"_p{i}"), raw.alias(f"_r{i}")]
+    staged = staged.select(*keep, rec.isNull().alias("_none"), *raw_cols)
     out_cols = []
-    for key, out, dtype, default in fields:
-        present = F.map_contains_key(F.col("_m"), key)
-        raw = F.try_element_at(F.col("_m"), F.lit(key))
+    for i, (key, out, dtype, default) in enumerate(fields):
+        raw = F.col(f"_r{i}")
         typed = F.when(raw == "", F.lit(None)).otherwise(raw if dtype == "string" else raw.try_cast(dtype))
-        value = F.when(F.col("_m").isNull(), F.lit(null_row_defaults.get(out))).when(present, typed).otherwise(F.lit(default))
+        value = F.when(F.col("_none"), F.lit(null_row_defaults.get(out))).when(F.col(f"_p{i}"), typed).otherwise(F.lit(default))
         out_cols.append(value.cast(dtype).alias(out))
     return staged.select(*keep, *out_cols)
