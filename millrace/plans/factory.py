@@ -28,6 +28,7 @@ from millrace.functions.maps import count_entries, count_map, counts_valid
 from millrace.functions.text import percent, prefix
 from millrace.operators.explode import DISCARD_POSITIONS, explode_counts, explode_paired_counts
 from millrace.operators.relational import pivot_sums, top_n
+from millrace.operators.sketches import approx_distinct
 from millrace.session import output_path
 from millrace.sources.files import read_table
 from millrace.sources.sinks import write_report
@@ -392,6 +393,21 @@ def quality_reports_job(spark: SparkSession, data_dir: str, output_dir: str | No
     return summary
 
 
+def approx_distinct_customers_per_group(invoices: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per customer group (NULL customer ids left out), an estimate of its distinct
+    customers from mergeable HLL sketches (see ``millrace.operators.sketches``)."""
+    return (
+        invoices.where(F.col("customer_id").isNotNull())
+        .groupBy(customer_group().alias("customer_group"))
+        .agg(approx_distinct(F.col("customer_id"), lg_k).alias("approx_customers"))
+    )
+
+
+def approx_distinct_customers_per_group_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per customer group."""
+    return approx_distinct_customers_per_group(load_invoices(spark, data_dir))
+
+
 def invoice_item_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices unpacked to one typed row per item and quantity."""
     return sale_lines(load_invoices(spark, data_dir))

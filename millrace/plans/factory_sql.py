@@ -214,3 +214,19 @@ FROM p
 WHERE items_produced IS NULL OR items_discarded IS NULL OR NOT ok_p OR NOT ok_d
    OR len(regexp_extract_all(items_discarded, '{_ENTRY}', 3)) < coalesce(list_max(need), 0)
 """
+
+INVOICE_ITEM_MAPS_SQL = f"""
+WITH rows_ AS (SELECT row_number() OVER () AS rn, invoice_id, items_summary FROM invoices),
+e AS (
+  SELECT rn, concat(unnest(regexp_extract_all(items_summary, '{_ENTRY}', 1)), unnest(regexp_extract_all(items_summary, '{_ENTRY}', 2))) AS k,
+         CAST(unnest(regexp_extract_all(items_summary, '{_ENTRY}', 3)) AS INTEGER) AS v,
+         unnest(generate_series(1, len(regexp_extract_all(items_summary, '{_ENTRY}', 3)))) AS pos
+  FROM rows_ WHERE regexp_full_match(items_summary, '{_VALID}')
+),
+last_ AS (SELECT rn, k, (list(v ORDER BY pos DESC))[1] AS v FROM e GROUP BY rn, k)
+SELECT r.invoice_id,
+       CASE WHEN regexp_full_match(r.items_summary, '{_VALID}')
+            THEN coalesce((SELECT map_from_entries(list(struct_pack(k := l.k, v := l.v))) FROM last_ l WHERE l.rn = r.rn), MAP {{}})
+       END AS items_map
+FROM rows_ r
+"""
