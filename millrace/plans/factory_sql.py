@@ -202,7 +202,7 @@ SELECT * FROM sale_lines ORDER BY invoice_id, items, count LIMIT 20
 PRODUCTION_QUARANTINE_SQL = f"""
 WITH p AS (
   SELECT *, regexp_full_match(items_produced, '{_VALID}') AS ok_p, regexp_full_match(items_discarded, '{_VALID}') AS ok_d,
-         list_transform(regexp_extract_all(items_produced, '(?:"[^"]*"|''[^'']*'')\s*:\s*-?\d+', 0),
+         list_transform(regexp_extract_all(items_produced, '{_ENTRY}', 0),
                         lambda e: CASE concat(regexp_extract(e, '{_ENTRY}', 1), regexp_extract(e, '{_ENTRY}', 2))
                                   WHEN 'scissor' THEN 1 WHEN 'paper' THEN 2 WHEN 'rock' THEN 3 ELSE 0 END) AS need
   FROM production_logs
