@@ -29,35 +29,39 @@ _ENTRY_SHAPE = r"""(?:"[^"]*"|'[^']*')\s*:\s*-?\d+"""
 COUNT_MAP_PATTERN = r"^\s*\{\s*(?:" + _ENTRY_SHAPE + r"\s*(?:,\s*" + _ENTRY_SHAPE + r"\s*)*)?\}\s*$"
 
 
+
+
+# The name of each entry (the quoted text right before a colon), in either quote style.
+_NAME = r"""(?<=")[^"]*(?="\s*:)|(?<=')[^']*(?='\s*:)"""
+
+
+def _names(x: Column) -> Column:
+    return F.regexp_extract_all(x, F.lit(_NAME), 0)
+
+
+def _counts(x: Column) -> Column:
+    # Element-wise try_cast: a count beyond the int range becomes NULL.
+    return F.regexp_extract_all(x, F.lit(_ENTRY), 3).try_cast("array<int>")
+
+
 def counts_valid(c: ColumnOrName) -> Column:
     """True when the text is a complete item-count map (``{}`` included), False when it is
-    malformed, NULL when it is NULL."""
+    malformed (including a count beyond the int range), NULL when it is NULL."""
     x = _col(c)
-    entries = _raw_entries(x)
-    return x.rlike(COUNT_MAP_PATTERN) & F.forall(entries, lambda e: e["count"].isNotNull())
-
-
-def _raw_entries(x: Column) -> Column:
-    names_dq = F.regexp_extract_all(x, F.lit(_ENTRY), 1)
-    names_sq = F.regexp_extract_all(x, F.lit(_ENTRY), 2)
-    counts = F.regexp_extract_all(x, F.lit(_ENTRY), 3)
-    return F.transform(
-        counts,
-        lambda n, i: F.struct(
-            F.concat(F.get(names_dq, i), F.get(names_sq, i)).alias("item"),
-            n.try_cast("int").alias("count"),
-        ),
-    )
+    counts = _counts(x)
+    return x.rlike(COUNT_MAP_PATTERN) & (F.size(F.array_compact(counts)) == F.size(counts))
 
 
 def count_entries(c: ColumnOrName) -> Column:
     """The entries of an item-count map as ``array<struct<item string, count int>>``, in
     the order written (duplicates kept).  ``{}`` gives an empty array; NULL or malformed
-    text (such as a non-integer count, or one beyond the int range) gives NULL."""
+    text (such as a non-integer count, or one beyond the int range) gives NULL.
+
+    Built from two regular-expression extractions zipped together, with no per-element
+    lambda, so it stays cheap on large tables.
+    """
     x = _col(c)
-    entries = _raw_entries(x)
-    valid = x.rlike(COUNT_MAP_PATTERN) & F.forall(entries, lambda e: e["count"].isNotNull())
-    return F.when(valid, entries)
+    return F.when(counts_valid(x), F.arrays_zip(_names(x).alias("item"), _counts(x).alias("count")))
 
 
 def last_value_map(entries: Column, key: str, value: str) -> Column:
@@ -75,9 +79,13 @@ def last_value_map(entries: Column, key: str, value: str) -> Column:
 
 def count_map(c: ColumnOrName) -> Column:
     """An item-count map as ``map<string,int>``; a repeated item keeps its last count.
-    ``{}`` gives an empty map; NULL or malformed text gives NULL."""
-    entries = count_entries(c)
-    return F.when(entries.isNotNull(), last_value_map(entries, "item", "count"))
+    ``{}`` gives an empty map; NULL or malformed text gives NULL.  Only rows that
+    actually repeat an item pay for the de-duplication."""
+    x = _col(c)
+    names = _names(x)
+    unique = F.size(F.array_distinct(names)) == F.size(names)
+    deduped = last_value_map(F.arrays_zip(names.alias("item"), _counts(x).alias("count")), "item", "count")
+    return F.when(counts_valid(x), F.when(unique, F.map_from_arrays(names, _counts(x))).otherwise(deduped))
 
 
 def entry_at(entries: Column, position: int) -> Column:
@@ -100,8 +108,10 @@ def lookup_count(item: ColumnOrName, other_entries: Column, positions: Mapping[s
             branch = entry_at(other_entries, pos)
             out = F.when(it == F.lit(name), branch) if out is None else out.when(it == F.lit(name), branch)
         return out.otherwise(F.lit(0))
-    by_name = F.filter(other_entries, lambda e: e["item"] == it)
-    return F.coalesce(F.get(by_name, F.size(by_name) - 1)["count"], F.lit(0))
+    names = other_entries["item"]
+    from_end = F.array_position(F.reverse(names), it)
+    last = F.get(other_entries, (F.size(names) - from_end).cast("int"))["count"]
+    return F.when(from_end > 0, last).otherwise(F.lit(0))
 
 
 def record_texts(list_col: ColumnOrName) -> Column:

@@ -97,13 +97,13 @@ def production_quarantine(production: DataFrame) -> DataFrame:
     """Production rows whose maps are missing, unreadable, or too short for a discard position."""
     produced = count_entries("items_produced")
     discarded = count_entries("items_discarded")
-    needed = F.aggregate(
-        F.transform(
-            produced,
-            lambda e: F.when(e["item"] == "scissor", 1).when(e["item"] == "paper", 2).when(e["item"] == "rock", 3).otherwise(0),
-        ),
+    items = produced["item"]
+    # 1-based discard position the produced items need: scissor 1, paper 2, rock 3.
+    needed = F.greatest(
+        F.when(F.array_contains(items, "rock"), 3),
+        F.when(F.array_contains(items, "paper"), 2),
+        F.when(F.array_contains(items, "scissor"), 1),
         F.lit(0),
-        lambda acc, x: F.greatest(acc, x),
     )
     reason = (
         F.when(F.col("items_produced").isNull() | F.col("items_discarded").isNull(), F.lit("missing"))
