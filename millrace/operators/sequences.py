@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.windows import null_first_key
+from millrace.sources.sinks import materialize
 
 
 def shortest_cover(
@@ -22,21 +23,27 @@ def shortest_cover(
     symbol: str,
     bucket: Column,
     out: str = "cover",
+    staging: str | None = None,
 ) -> DataFrame:
     """Per ``key``, the length of the shortest run of consecutive rows (in the order of
-    ``order_cols``) that holds every distinct ``symbol`` of that key (NULL is a symbol).
+    ``order_cols``, NULLs first) that holds every distinct ``symbol`` of that key (NULL
+    is a symbol of its own).
 
     ``bucket`` must be an order-preserving function of the leading ordering column (for
-    example the hour of a timestamp); rows of one key are numbered per bucket and the
-    buckets are stitched together through small per-bucket tables, so a key with a
+    example the hour of a timestamp).  Rows are numbered inside each (key, bucket) and
+    the buckets are stitched together through small per-bucket tables, so a key with a
     third of all rows is still spread over many tasks.
 
     Method: number the key's rows 1..n.  ``next(q)`` is the position of the following row
     with the same symbol (n + 1 if none) and ``first_all`` the latest first appearance of
     any symbol.  A cover starting at ``p`` ends at ``greatest(first_all, max next(q) for
     q < p)``; the answer is the least ``end - p + 1`` with ``end <= n``.
+
+    The per-row pass is written once to ``staging`` (default: a fresh folder under the
+    session's checkpoint dir) and every later step reads that compact table, so the input
+    is scanned and sorted once and a lost executor recomputes from the written table.
     """
-    base = df.select(F.col(key).alias("_key"), bucket.alias("_bucket"), F.col(symbol).alias("_sym"), *[c for c in order_cols])
+    base = df.select(F.col(key).alias("_key"), bucket.alias("_bucket"), F.col(symbol).alias("_sym"), *order_cols)
     base, kk = null_first_key(base, "_key")
     base, bk = null_first_key(base, "_bucket")
     base, sk = null_first_key(base, "_sym")
@@ -44,43 +51,67 @@ def shortest_cover(
     order_names = [c for c in base.columns if c not in (*kk, *bk, *sk)]
     kb = [*kk, *bk]
 
-    # 1. Position inside the (key, bucket) group, then the bucket's offset within the key.
+    # 1. One pass per (key, bucket): local position, and the local position of the next
+    #    row with the same symbol inside the bucket.
     w_local = Window.partitionBy(*kb).orderBy(*[F.col(c).asc_nulls_first() for c in order_names])
     local = base.withColumn("_lp", F.row_number().over(w_local))
-    per_bucket = local.groupBy(*kb).agg(F.count(F.lit(1)).alias("_bn"))
-    w_key_buckets = Window.partitionBy(*kk).orderBy(*bk)
+    local = local.withColumn("_next_lp", F.lead("_lp").over(Window.partitionBy(*kb, *sk).orderBy("_lp")))
+    local = materialize(local.select(*kk, *bk, *sk, "_lp", "_next_lp"), "shortest_cover", staging)
+
+    # 2. Small per-bucket table: rows, offset within the key, key size, largest in-bucket next.
+    w_key = Window.partitionBy(*kk).orderBy(*bk)
+    per_bucket = local.groupBy(*kb).agg(F.count(F.lit(1)).alias("_bn"), F.max("_next_lp").alias("_max_next_lp"))
     per_bucket = per_bucket.select(
         *kb,
-        F.coalesce(F.sum("_bn").over(w_key_buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        "_max_next_lp",
+        F.coalesce(F.sum("_bn").over(w_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         F.sum("_bn").over(Window.partitionBy(*kk)).alias("_n"),
     )
-    pos = local.join(per_bucket, on=kb, how="inner").select(
-        *kk, *bk, *sk, (F.col("_off") + F.col("_lp")).alias("_pos"), "_n"
-    )
 
-    # 2. Next position of the same symbol: inside the bucket, else the symbol's first
-    #    position in a later bucket of the key, else n + 1.
-    w_sym_in_bucket = Window.partitionBy(*kb, *sk).orderBy("_pos")
-    pos = pos.withColumn("_next_in", F.lead("_pos").over(w_sym_in_bucket))
-    sym_bucket = pos.groupBy(*kk, *sk, *bk).agg(F.min("_pos").alias("_first"))
-    sym_bucket = sym_bucket.withColumn("_next_first", F.lead("_first").over(Window.partitionBy(*kk, *sk).orderBy(*bk)))
-    first_all = (
-        sym_bucket.groupBy(*kk, *sk).agg(F.min("_first").alias("_sym_first")).groupBy(*kk).agg(F.max("_sym_first").alias("_first_all"))
+    # 3. Per (key, symbol, bucket): first position, and the symbol's first position in a
+    #    later bucket (n + 1 if none) -- the "next" of the symbol's last row in the bucket.
+    sym_bucket = (
+        local.groupBy(*kk, *sk, *bk)
+        .agg(F.min("_lp").alias("_min_lp"))
+        .join(per_bucket.select(*kb, "_off", "_n"), on=kb, how="inner")
+        .withColumn("_first", F.col("_off") + F.col("_min_lp"))
     )
-    with_next = pos.join(sym_bucket.select(*kk, *sk, *bk, "_next_first"), on=[*kk, *sk, *bk], how="inner").select(
-        *kk, *bk, "_pos", "_n", F.coalesce("_next_in", "_next_first", F.col("_n") + 1).alias("_next")
+    sym_bucket = sym_bucket.withColumn(
+        "_next_first",
+        F.coalesce(F.lead("_first").over(Window.partitionBy(*kk, *sk).orderBy(*bk)), F.col("_n") + 1),
+    ).select(*kk, *sk, *bk, "_first", "_next_first")
+    first_all = sym_bucket.groupBy(*kk, *sk).agg(F.min("_first").alias("_sym_first")).groupBy(*kk).agg(
+        F.max("_sym_first").alias("_first_all")
     )
 
-    # 3. Largest next(q) over the rows before p: the running max inside the bucket,
-    #    combined with the max over all earlier buckets of the key.
-    bucket_max = with_next.groupBy(*kb).agg(F.max("_next").alias("_bmax"))
-    bucket_max = bucket_max.select(
-        *kb, F.max("_bmax").over(w_key_buckets.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_bucket")
+    # 4. Largest next(q) over whole earlier buckets, from the small tables only.
+    bucket_next = sym_bucket.groupBy(*kb).agg(F.max("_next_first").alias("_carry"))
+    buckets = per_bucket.join(bucket_next, on=kb, how="inner").withColumn(
+        "_bmax", F.greatest(F.col("_off") + F.col("_max_next_lp"), F.col("_carry"))
+    )
+    buckets = buckets.select(
+        *kb,
+        "_off",
+        "_n",
+        F.max("_bmax").over(w_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_bucket"),
     ).join(first_all, on=kk, how="inner")
+
+    # 5. Per row: global position and next; running max of next inside the bucket.
+    rows = local.join(buckets, on=kb, how="inner").join(
+        sym_bucket.select(*kk, *sk, *bk, "_next_first"), on=[*kk, *sk, *bk], how="inner"
+    )
+    rows = rows.select(
+        *kb,
+        (F.col("_off") + F.col("_lp")).alias("_pos"),
+        F.coalesce(F.col("_off") + F.col("_next_lp"), F.col("_next_first")).alias("_next"),
+        "_n",
+        "_before_bucket",
+        "_first_all",
+    )
     w_before = Window.partitionBy(*kb).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    runs = with_next.withColumn("_before_in", F.max("_next").over(w_before)).join(bucket_max, on=kb, how="inner")
+    rows = rows.withColumn("_before_in", F.max("_next").over(w_before))
     end = F.greatest(F.col("_first_all"), F.col("_before_bucket"), F.col("_before_in"))
-    candidates = runs.select(*kk, end.alias("_end"), "_pos", "_n").where(F.col("_end") <= F.col("_n"))
+    candidates = rows.select(*kk, end.alias("_end"), "_pos", "_n").where(F.col("_end") <= F.col("_n"))
     best = candidates.groupBy(*kk).agg(F.min(F.col("_end") - F.col("_pos") + 1).cast("int").alias(out))
     return best.select(F.when(F.col(kk[0]), F.col(kk[1])).alias(key), out)
 

@@ -58,3 +58,18 @@ def write_split(df: DataFrame, accepted: str, path: str) -> tuple[DataFrame, Dat
     ok = written.where(F.col(STATUS_COL) == ACCEPTED).drop(STATUS_COL)
     bad = written.where(F.col(STATUS_COL) == QUARANTINED).drop(STATUS_COL)
     return ok, bad
+
+
+def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet and return the written table.
+
+    Used where one intermediate result feeds several later steps: the plan above it is
+    run once instead of once per consumer, and its lineage is cut, so a lost executor
+    recomputes from the written files.  ``path`` defaults to a fresh folder under the
+    session's shared checkpoint dir.
+    """
+    from millrace.session import fresh_path
+
+    target = path or fresh_path(df.sparkSession, "work", name)
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
