@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.windows import null_first_key
+from millrace.operators.windows import null_first_keys
 from millrace.sources.sinks import materialize
 
 
@@ -44,72 +44,73 @@ def shortest_cover(
     is scanned and sorted once and a lost executor recomputes from the written table.
     """
     base = df.select(F.col(key).alias("_key"), bucket.alias("_bucket"), F.col(symbol).alias("_sym"), *order_cols)
-    base, kk = null_first_key(base, "_key")
-    base, bk = null_first_key(base, "_bucket")
-    base, sk = null_first_key(base, "_sym")
-    base = base.drop("_key", "_bucket", "_sym")
-    order_names = [c for c in base.columns if c not in (*kk, *bk, *sk)]
+    order_names = base.columns[3:]
+    base, (kk, bk, sk) = null_first_keys(base, ["_key", "_bucket", "_sym"])
     kb = [*kk, *bk]
 
     # 1. One pass per (key, bucket): local position, and the local position of the next
     #    row with the same symbol inside the bucket.
     w_local = Window.partitionBy(*kb).orderBy(*[F.col(c).asc_nulls_first() for c in order_names])
-    local = base.withColumn("_lp", F.row_number().over(w_local))
-    local = local.withColumn("_next_lp", F.lead("_lp").over(Window.partitionBy(*kb, *sk).orderBy("_lp")))
-    local = materialize(local.select(*kk, *bk, *sk, "_lp", "_next_lp"), "shortest_cover", staging)
-
-    # 2. Small per-bucket table: rows, offset within the key, key size, largest in-bucket next.
-    w_key = Window.partitionBy(*kk).orderBy(*bk)
-    per_bucket = local.groupBy(*kb).agg(F.count(F.lit(1)).alias("_bn"), F.max("_next_lp").alias("_max_next_lp"))
-    per_bucket = per_bucket.select(
-        *kb,
-        "_max_next_lp",
-        F.coalesce(F.sum("_bn").over(w_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_bn").over(Window.partitionBy(*kk)).alias("_n"),
+    local = base.select(*kk, *bk, *sk, F.row_number().over(w_local).alias("_lp"))
+    local = local.select("*", F.lead("_lp").over(Window.partitionBy(*kb, *sk).orderBy("_lp")).alias("_next_lp"))
+    local = materialize(local, "shortest_cover", staging)
+
+    # 2. Per (key, symbol, bucket): rows, first local position, largest in-bucket next.
+    #    Everything else is window arithmetic over this small table, partitioned by key
+    #    once, so each window below needs no further exchange.
+    s0 = local.groupBy(*kk, *sk, *bk).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_lp").alias("_min_lp"), F.max("_next_lp").alias("_mx")
     )
-
-    # 3. Per (key, symbol, bucket): first position, and the symbol's first position in a
-    #    later bucket (n + 1 if none) -- the "next" of the symbol's last row in the bucket.
-    sym_bucket = (
-        local.groupBy(*kk, *sk, *bk)
-        .agg(F.min("_lp").alias("_min_lp"))
-        .join(per_bucket.select(*kb, "_off", "_n"), on=kb, how="inner")
-        .withColumn("_first", F.col("_off") + F.col("_min_lp"))
+    s0 = s0.repartition(*kk)
+    w_kb = Window.partitionBy(*kb)
+    w_kk = Window.partitionBy(*kk)
+    w_ks = Window.partitionBy(*kk, *sk)
+    upto_bucket = Window.partitionBy(*kk).orderBy(*bk).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    off = F.sum("_c").over(upto_bucket) - F.sum("_c").over(w_kb)
+    s1 = s0.select("*", off.alias("_off"), F.sum("_c").over(w_kk).alias("_n"), (off + F.col("_min_lp")).alias("_first"))
+    s2 = s1.select(
+        "*",
+        F.coalesce(F.lead("_first").over(w_ks.orderBy(*bk)), F.col("_n") + 1).alias("_next_first"),
+        F.min("_first").over(w_ks).alias("_sym_first"),
     )
-    sym_bucket = sym_bucket.withColumn(
-        "_next_first",
-        F.coalesce(F.lead("_first").over(Window.partitionBy(*kk, *sk).orderBy(*bk)), F.col("_n") + 1),
-    ).select(*kk, *sk, *bk, "_first", "_next_first")
-    first_all = sym_bucket.groupBy(*kk, *sk).agg(F.min("_first").alias("_sym_first")).groupBy(*kk).agg(
-        F.max("_sym_first").alias("_first_all")
+    # Largest next over a bucket: in-bucket links, or the symbol's first row in a later bucket.
+    s3 = s2.select(
+        "*",
+        F.max("_sym_first").over(w_kk).alias("_first_all"),
+        F.max(F.greatest(F.col("_off") + F.col("_mx"), F.col("_next_first"))).over(w_kb).alias("_bmax"),
     )
-
-    # 4. Largest next(q) over whole earlier buckets, from the small tables only.
-    bucket_next = sym_bucket.groupBy(*kb).agg(F.max("_next_first").alias("_carry"))
-    buckets = per_bucket.join(bucket_next, on=kb, how="inner").withColumn(
-        "_bmax", F.greatest(F.col("_off") + F.col("_max_next_lp"), F.col("_carry"))
+    # Max over earlier buckets only: over rows ordered by (bucket, symbol), the rows before a
+    # bucket's first row are exactly the earlier buckets; the value is non-decreasing, so
+    # the bucket's minimum is its first row's value.
+    before = F.coalesce(
+        F.max("_bmax").over(Window.partitionBy(*kk).orderBy(*bk, *sk).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
     )
-    buckets = buckets.select(
-        *kb,
-        "_off",
-        "_n",
-        F.max("_bmax").over(w_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_bucket"),
-    ).join(first_all, on=kk, how="inner")
-
-    # 5. Per row: global position and next; running max of next inside the bucket.
-    rows = local.join(buckets, on=kb, how="inner").join(
-        sym_bucket.select(*kk, *sk, *bk, "_next_first"), on=[*kk, *sk, *bk], how="inner"
+    s4 = s3.select("*", before.alias("_before_row")).select("*", F.min("_before_row").over(w_kb).alias("_before_bucket"))
+
+    # 3. One row per (key, bucket), carrying each symbol's next-in-later-bucket as a map.
+    sym_key = F.concat(F.col(sk[0]).cast("string"), F.lit(":"), F.col(sk[1]).cast("string"))
+    buckets = s4.groupBy(*kb).agg(
+        F.first("_off").alias("_off"),
+        F.first("_n").alias("_n"),
+        F.first("_first_all").alias("_first_all"),
+        F.first("_before_bucket").alias("_before_bucket"),
+        F.map_from_entries(F.collect_list(F.struct(sym_key, F.col("_next_first")))).alias("_next_of"),
     )
-    rows = rows.select(
+
+    # 4. Per row: global position and next; running max of next inside the bucket (the
+    #    join is on (key, bucket), so the window reuses its partitioning).
+    row_sym = F.concat(F.col(sk[0]).cast("string"), F.lit(":"), F.col(sk[1]).cast("string"))
+    rows = local.join(buckets, on=kb, how="inner").select(
         *kb,
         (F.col("_off") + F.col("_lp")).alias("_pos"),
-        F.coalesce(F.col("_off") + F.col("_next_lp"), F.col("_next_first")).alias("_next"),
+        F.coalesce(F.col("_off") + F.col("_next_lp"), F.element_at(F.col("_next_of"), row_sym)).alias("_next"),
         "_n",
         "_before_bucket",
         "_first_all",
     )
     w_before = Window.partitionBy(*kb).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_before_in", F.max("_next").over(w_before))
+    rows = rows.select("*", F.max("_next").over(w_before).alias("_before_in"))
     end = F.greatest(F.col("_first_all"), F.col("_before_bucket"), F.col("_before_in"))
     candidates = rows.select(*kk, end.alias("_end"), "_pos", "_n").where(F.col("_end") <= F.col("_n"))
     best = candidates.groupBy(*kk).agg(F.min(F.col("_end") - F.col("_pos") + 1).cast("int").alias(out))

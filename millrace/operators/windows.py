@@ -44,6 +44,20 @@ def null_first_key(df: DataFrame, col: str, prefix: str = "_k") -> tuple[DataFra
     return out, [flag, val]
 
 
+def null_first_keys(df: DataFrame, cols: list[str], prefix: str = "_k") -> tuple[DataFrame, list[list[str]]]:
+    """``null_first_key`` for several columns in one projection (one plan step instead of
+    two per column)."""
+    extra, names = [], []
+    for col in cols:
+        dtype = df.schema[col].dataType
+        fill = _fill_value(dtype)
+        fill_col = fill if isinstance(fill, Column) else F.lit(fill).cast(dtype)
+        flag, val = f"{prefix}_{col}_nn", f"{prefix}_{col}_v"
+        extra += [F.col(col).isNotNull().alias(flag), F.coalesce(F.col(col), fill_col).alias(val)]
+        names.append([flag, val])
+    return df.select("*", *extra), names
+
+
 def running_avg_range(df: DataFrame, value: str, order_key: str, out: str = "running_avg") -> DataFrame:
     """Cumulative mean of ``value`` over all rows whose ``order_key`` is <= this row's
     (RANGE frame: rows with equal keys share one result; NULL keys sort first).
@@ -79,11 +93,7 @@ def running_avg_rows(
     the group in lower-numbered parts.  The raw rows are shuffled once, by
     ``(group, part_col)``.
     """
-    keyed = df
-    levels: list[list[str]] = []
-    for c in order_cols:
-        keyed, k = null_first_key(keyed, c)
-        levels.append(k)
+    keyed, levels = null_first_keys(df, list(order_cols))
     all_k = [c for lvl in levels for c in lvl]
     nn = F.col(value).isNotNull().cast("long")
 
