@@ -14,6 +14,7 @@ from tests.oracle import assert_same, duck
 
 
 def _line(url: str, ts: str = "2026-01-01T00:00:00.000000Z") -> str:
+    # a made-up load-balancer log line for the test
     return f'{ts} lb 192.0.2.1:1 192.0.2.2:80 0.1 0.1 0.1 200 200 0 57 "GET {url} HTTP/1.1" "agent x" ciph TLSv1.2'
 
 

@@ -10,6 +10,7 @@ from millrace.plans import factory as f
 from millrace.plans import factory_sql as q
 from tests.oracle import assert_same, duck
 
+# made-up invoices, production logs and complaints for the tests
 INVOICES = [
     (1, "a01", '{"scissor": 2, "paper": 3, "rock": 5}', "B1"),
     (2, "a02", '{"paper": 4}', "B2"),

@@ -13,6 +13,7 @@ from tests.oracle import assert_same, duck
 
 @pytest.fixture()
 def shop(spark):
+    # made-up shoppers, books, purchases and addresses for the test
     shoppers = spark.createDataFrame(
         [("C1", "Ada", 30, "X", "F"), ("C2", "Bo", 40, "Y", "M")], "cust_id string, cust_name string, age int, city string, gender string"
     )
