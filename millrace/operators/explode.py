@@ -132,3 +132,14 @@ def explode_records(
         value = F.when(F.col("_none"), F.lit(null_row_defaults.get(out))).when(F.col(f"_p{i}"), typed).otherwise(F.lit(default))
         out_cols.append(value.cast(dtype).alias(out))
     return staged.select(*keep, *out_cols)
+
+
+def explode_records_strict(
+    df: DataFrame,
+    col: str,
+    keep: Sequence[str],
+    fields: Sequence[tuple[str, str, str, object]] = ORDER_PRODUCT_FIELDS,
+    null_row_defaults: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """``explode_records`` that fails the job on the first record lacking any attribute."""
+    return explode_records(df, col, keep, fields, strict=True, null_row_defaults=null_row_defaults)

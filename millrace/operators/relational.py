@@ -91,3 +91,47 @@ def top_n(df: DataFrame, n: int, order_by: Sequence[Column]) -> DataFrame:
 def join_on_expr(left: DataFrame, right: DataFrame, left_key: Column, right_key: str, how: str = "inner") -> DataFrame:
     """Join where the left side's key is computed (e.g. a concatenation of columns)."""
     return left.join(right, left_key == right[right_key], how)
+
+
+def join_chain(base: DataFrame, steps: Sequence[tuple[DataFrame, Column | str | Sequence[str], str]]) -> DataFrame:
+    """Join a base table to several tables in turn: ``steps`` lists ``(table, condition,
+    how)``.  Conditions may reference columns of any table joined so far (use
+    ``DataFrame.alias`` and ``F.col("alias.column")`` to keep names apart)."""
+    out = base
+    for table, on, how in steps:
+        out = out.join(table, on, how)
+    return out
+
+
+def join_left_fill(left: DataFrame, right: DataFrame, keys: Sequence[str], fill: Mapping[str, object]) -> DataFrame:
+    """Left outer join on equal keys; the right side's measures missing for a left row
+    (no match) are filled with the given defaults."""
+    joined = left.join(right, list(keys), "left")
+    return joined.select(
+        *[F.coalesce(F.col(c), F.lit(fill[c])).alias(c) if c in fill else F.col(c) for c in joined.columns]
+    )
+
+
+def reaggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str) -> DataFrame:
+    """Sum a summary to a coarser grain and add the sums of several measures together."""
+    total = None
+    for m in measures:
+        s = F.coalesce(F.sum(m), F.lit(0))
+        total = s if total is None else total + s
+    return df.groupBy(*keys).agg(total.cast("bigint").alias(name))
+
+
+def aggregate_by_expr(df: DataFrame, key: Column, key_name: str, aggs: Sequence[Column]) -> DataFrame:
+    """Group on a derived key (e.g. the first letter of an id) and aggregate."""
+    return df.groupBy(key.alias(key_name)).agg(*aggs)
+
+
+def count_over_join(joined: DataFrame, keys: Sequence[str], counted: str, name: str = "count") -> DataFrame:
+    """Rows with a non-NULL ``counted`` column per group of an already joined table."""
+    return joined.groupBy(*keys).agg(F.count(counted).alias(name))
+
+
+def join_aggregates(coarse: DataFrame, fine: DataFrame, key: str) -> DataFrame:
+    """Join two summaries of different grain, repeating the coarse measures on every
+    fine row (inner: keys missing on either side drop out)."""
+    return coarse.join(fine, key, "inner")
