@@ -189,6 +189,29 @@ def shortest_cover_client_resources(lines: DataFrame) -> DataFrame:
     )
 
 
+def endpoint_latency_percentiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per resource, the number of timed requests and the approximate 50th, 95th and 99th
+    percentiles of their total processing time (request + backend + response seconds).
+
+    Requests where the balancer could not time a stage log ``-1`` (or ``-``); they are
+    left out.  ``percentile_approx`` keeps a mergeable quantile summary per group and
+    task (rank error about ``1 / accuracy``), so a busy resource costs bounded memory.
+    """
+    parsed = parse_access_log(lines)
+    total = F.col("request_seconds") + F.col("backend_seconds") + F.col("response_seconds")
+    timed = parsed.where(
+        F.col("url").isNotNull()
+        & (F.col("request_seconds") >= 0)
+        & (F.col("backend_seconds") >= 0)
+        & (F.col("response_seconds") >= 0)
+    ).select(url_resource(F.col("url")).alias("resource"), total.alias("seconds"))
+    q = F.percentile_approx("seconds", [0.5, 0.95, 0.99], accuracy)
+    return timed.groupBy("resource").agg(F.count(F.lit(1)).alias("requests"), q.alias("_q")).select(
+        "resource", "requests", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p95_seconds"),
+        F.col("_q")[2].alias("p99_seconds"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -231,3 +254,7 @@ def approx_distinct_clients_per_resource_job(spark: SparkSession, data_dir: str)
 
 def shortest_cover_client_resources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortest_cover_client_resources(load_access_log(spark, data_dir))
+
+
+def endpoint_latency_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return endpoint_latency_percentiles(load_access_log(spark, data_dir))

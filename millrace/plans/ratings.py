@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import field_at
 from millrace.operators.relational import value_counts
+from millrace.operators.sketches import approx_distinct
 from millrace.session import output_path
 from millrace.sources.files import read_table
 from millrace.sources.sinks import write_split
@@ -67,6 +68,21 @@ def parse_rating_records(lines: DataFrame) -> DataFrame:
     return parse_rating_lines(lines).where("accepted").select("user_id", "movie_id", "rating", "rated_at")
 
 
+def movie_rating_summary(lines: DataFrame) -> DataFrame:
+    """Per movie, over the valid typed records: number of ratings, mean rating and an
+    estimate of the distinct users who rated it (mergeable HLL sketch)."""
+    records = parse_rating_records(lines)
+    return records.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.avg("rating").alias("mean_rating"),
+        approx_distinct(F.col("user_id")).alias("approx_users"),
+    )
+
+
+def movie_rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movie_rating_summary(load_rating_lines(spark, data_dir))
+
+
 def rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_histogram(load_rating_lines(spark, data_dir))
 

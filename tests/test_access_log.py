@@ -100,3 +100,34 @@ def test_ratings_text_histogram_and_typed_records(spark):
 def test_ratings_match_reference_sql(spark, data_root, job, sql):
     d = os.path.join(data_root, "odd")
     assert_same(getattr(r, job)(spark, d), duck(d, ["rating_lines"]), getattr(rq, sql))
+
+
+def test_latency_percentiles_close_to_exact(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    got = {row.resource: row for row in a.endpoint_latency_percentiles_job(spark, d).collect()}
+    con = duck(d, ["access_log"])
+    exact = con.execute(f"""
+        WITH p AS ({q.PARSE_ACCESS_LOG_SQL}),
+        t AS (SELECT string_split(split_part(url, '?', 1), '/')[-1] AS resource,
+                     request_seconds + backend_seconds + response_seconds AS s
+              FROM p WHERE url IS NOT NULL AND request_seconds >= 0 AND backend_seconds >= 0 AND response_seconds >= 0)
+        SELECT resource, count(*), quantile_disc(s, 0.49), quantile_disc(s, 0.51), quantile_disc(s, 0.94),
+               quantile_disc(s, 0.96) FROM t GROUP BY resource""").fetchall()
+    assert set(got) == {row[0] for row in exact}
+    for resource, n, lo50, hi50, lo95, hi95 in exact:
+        g = got[resource]
+        assert g.requests == n
+        if n >= 100:
+            assert lo50 <= g.p50_seconds <= hi50 and lo95 <= g.p95_seconds <= hi95
+
+
+def test_movie_rating_summary(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    got = {row.movie_id: row for row in r.movie_rating_summary_job(spark, d).collect()}
+    exact = duck(d, ["rating_lines"]).execute(
+        f"SELECT movie_id, count(*), avg(rating), count(DISTINCT user_id) FROM ({rq.PARSE_RATING_RECORDS_SQL}) GROUP BY movie_id"
+    ).fetchall()
+    assert set(got) == {row[0] for row in exact}
+    for movie, n, mean, users in exact:
+        assert got[movie].ratings == n and abs(got[movie].mean_rating - mean) < 1e-9
+        assert abs(got[movie].approx_users - users) <= 0.05 * users
