@@ -222,32 +222,41 @@ def customer_group_items_bought(lines: DataFrame) -> DataFrame:
 
 def complaints_by_group(lines: DataFrame, complaints: DataFrame) -> DataFrame:
     """Report 2: per customer group with a matched complaint, the number of matched
-    complaints (rows, not quantity) and the quantity of each item the group bought."""
-    matched = matched_complaints(lines, complaints)
+    complaints (rows, not quantity) and the quantity of each item the group bought.
+
+    Both halves start from the same per-(invoice, item) aggregate of the sale lines, so
+    the invoices are unpacked once and the aggregate's shuffle is reused.
+    """
+    sales = sales_by_invoice_item(lines)
+    comp = complaints_by_invoice_item(complaints)
+    matched = sales.join(
+        comp, (sales["invoice_id"] == comp["invoice_id"]) & (sales["items"] == comp["defective_item"]), "inner"
+    )
     counts = (
         matched.where(F.col("customer_id").isNotNull())
         .groupBy(customer_group().alias("customer_group"))
-        .agg(F.sum("pairs").cast("bigint").alias("number_of_complaints"))
+        .agg(F.sum(F.col("lines") * F.col("complaint_rows")).cast("bigint").alias("number_of_complaints"))
     )
-    return complaints_by_group_from_counts(counts, lines)
+    return complaints_by_group_from_counts(counts, group_items_wide(sales))
 
 
-def group_items_wide(lines: DataFrame) -> DataFrame:
-    """Per customer group: rocks, paper and scissor bought, one column each (NULL if none)."""
-    bought = lines.where(F.col("customer_id").isNotNull()).withColumn("customer_group", customer_group())
+def group_items_wide(sales: DataFrame) -> DataFrame:
+    """Per customer group: rocks, paper and scissor bought, one column each (NULL if none),
+    from sale lines or their per-(invoice, item) aggregate (column ``qty`` or ``count``)."""
+    qty = "qty" if "qty" in sales.columns else "count"
+    bought = sales.where(F.col("customer_id").isNotNull()).withColumn("customer_group", customer_group())
     return pivot_sums(
         bought,
         ["customer_group"],
         "items",
         ITEMS,
-        "count",
+        qty,
         names={"rock": "rocks_bought", "paper": "paper_bought", "scissor": "scissor_bought"},
     )
 
 
-def complaints_by_group_from_counts(counts: DataFrame, lines: DataFrame) -> DataFrame:
+def complaints_by_group_from_counts(counts: DataFrame, wide: DataFrame) -> DataFrame:
     """Join per-group complaint counts to the per-group items bought (inner: groups with complaints only)."""
-    wide = group_items_wide(lines)
     return counts.join(wide, on="customer_group", how="inner").select(
         "customer_group", "number_of_complaints", "rocks_bought", "paper_bought", "scissor_bought"
     )

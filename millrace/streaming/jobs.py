@@ -152,11 +152,11 @@ def complaints_by_group_maintained(
     customer group and item) and written to ``staging``; each micro-batch of complaints
     joins the small per-invoice table, and only per-group counts are kept in state.
     """
-    lines = factory.sale_lines(invoices)
-    factory.sales_by_invoice_item(lines).where(F.col("customer_id").isNotNull()).select(
+    per_invoice = factory.sales_by_invoice_item(factory.sale_lines(invoices))
+    per_invoice.where(F.col("customer_id").isNotNull()).select(
         "invoice_id", "items", F.col("lines"), factory.customer_group().alias("customer_group")
     ).write.mode("overwrite").parquet(f"{staging}/sales")
-    factory.group_items_wide(lines).write.mode("overwrite").parquet(f"{staging}/bought")
+    factory.group_items_wide(per_invoice).write.mode("overwrite").parquet(f"{staging}/bought")
     sales = spark.read.parquet(f"{staging}/sales")
     bought = spark.read.parquet(f"{staging}/bought")
 
