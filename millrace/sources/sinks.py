@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# CSV options that keep text exactly: no trimming of leading or trailing spaces, and
-# NULL kept apart from the empty string.
+# CSV options that keep text exactly: no trimming of leading or trailing spaces, NULL
+# written as \N so it stays apart from the empty string (written as ""), and quoted
+# fields may span lines.
 _CSV_TEXT_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
-    "quoteAll": "false",
+    "quote": '"',
     "escape": '"',
+    "multiLine": "true",
 }
+# On reading, a quoted empty field is the empty string.
+_CSV_READ_OPTIONS = {**_CSV_TEXT_OPTIONS, "emptyValue": ""}
 
 
 def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = (), single_file: bool = True) -> DataFrame:
@@ -34,7 +38,7 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()
         out = out.sortWithinPartitions(*order_by) if single_file else out.orderBy(*order_by)
     out.write.mode("overwrite").options(**_CSV_TEXT_OPTIONS).csv(path)
     spark = df.sparkSession
-    return spark.read.schema(df.schema).options(**_CSV_TEXT_OPTIONS).csv(path)
+    return spark.read.schema(df.schema).options(**_CSV_READ_OPTIONS).csv(path)
 
 
 STATUS_COL = "_status"
