@@ -147,8 +147,9 @@ def top_clients(lines: DataFrame, n: int = 20) -> DataFrame:
 
 def http_method_counts(lines: DataFrame) -> DataFrame:
     """Lines per HTTP verb (NULL when absent or ``-``), with the share of all lines."""
-    verb = _blank_to_null(F.regexp_replace(_f(11), '^"', ""))
-    grouped = lines.groupBy(F.when(_f(11).isNotNull(), verb).alias("verb")).agg(F.count(F.lit(1)).alias("count"))
+    stripped = F.regexp_replace(_f(11), '^"', "")
+    verb = F.when(stripped != "-", stripped)  # NULL when absent or '-'; an empty verb stays ''
+    grouped = lines.groupBy(verb.alias("verb")).agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy())
     return grouped.select("verb", "count", percent(F.col("count"), total).alias("percentage"))
 

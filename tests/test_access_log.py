@@ -53,6 +53,8 @@ def test_status_verbs_and_clients(lines):
     assert status == {"200": 8, "400": 1, None: 1}
     verbs = {row.verb: row["count"] for row in a.http_method_counts(lines).collect()}
     assert verbs == {"GET": 8, None: 2}
+    bare = lines.sparkSession.createDataFrame([('t lb c b 0 0 0 200 200 0 0 " /x HTTP/1.1"',)], "value string")
+    assert [tuple(r) for r in a.http_method_counts(bare).collect()] == [("", 1, 100.0)]
     top = a.top_clients(lines).collect()
     assert (top[0].client_ip, top[0].requests) == ("192.0.2.1", 8)
 
