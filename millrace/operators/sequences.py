@@ -59,7 +59,10 @@ def shortest_cover(
     #    Everything else is window arithmetic over this small table, partitioned by key
     #    once, so each window below needs no further exchange.
     s0 = local.groupBy(*kk, *sk, *bk).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_lp").alias("_min_lp"), F.max("_next_lp").alias("_mx")
+        F.count(F.lit(1)).alias("_c"),
+        F.min("_lp").alias("_min_lp"),
+        F.max("_lp").alias("_max_lp"),
+        F.max("_next_lp").alias("_mx"),
     )
     s0 = s0.repartition(*kk)
     w_kb = Window.partitionBy(*kb)
@@ -88,31 +91,39 @@ def shortest_cover(
     )
     s4 = s3.select("*", before.alias("_before_row")).select("*", F.min("_before_row").over(w_kb).alias("_before_bucket"))
 
-    # 3. One row per (key, bucket), carrying each symbol's next-in-later-bucket as a map.
-    sym_key = F.concat(F.col(sk[0]).cast("string"), F.lit(":"), F.col(sk[1]).cast("string"))
-    buckets = s4.groupBy(*kb).agg(
-        F.first("_off").alias("_off"),
-        F.first("_n").alias("_n"),
-        F.first("_first_all").alias("_first_all"),
-        F.first("_before_bucket").alias("_before_bucket"),
-        F.map_from_entries(F.collect_list(F.struct(sym_key, F.col("_next_first")))).alias("_next_of"),
+    # 3. Largest next(q) over the rows q before p inside the bucket, in local positions.
+    #    A row's own link covers repeats inside the bucket; the link of a symbol's last row
+    #    points into a later bucket and is added as an event row placed just after that
+    #    row.  Event rows also carry the bucket's constants (offset, key size, latest first
+    #    appearance, max over earlier buckets), so one exchange by (key, bucket) serves
+    #    the running max and the constants alike, with no join back.
+    consts = ["_off", "_n", "_first_all", "_before_bucket"]
+    probes = local.select(
+        *kb,
+        F.col("_lp").cast("double").alias("_at"),
+        F.col("_next_lp").cast("long").alias("_v"),
+        *[F.lit(None).cast("long").alias(c) for c in consts],
     )
-
-    # 4. Per row: global position and next; running max of next inside the bucket (the
-    #    join is on (key, bucket), so the window reuses its partitioning).
-    row_sym = F.concat(F.col(sk[0]).cast("string"), F.lit(":"), F.col(sk[1]).cast("string"))
-    rows = local.join(buckets, on=kb, how="inner").select(
+    events = s4.select(
+        *kb,
+        (F.col("_max_lp") + 0.5).alias("_at"),
+        (F.col("_next_first") - F.col("_off")).cast("long").alias("_v"),
+        *[F.col(c).cast("long").alias(c) for c in consts],
+    )
+    w_kb = Window.partitionBy(*kb)
+    w_before = w_kb.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    runs = probes.unionByName(events).select(
         *kb,
-        (F.col("_off") + F.col("_lp")).alias("_pos"),
-        F.coalesce(F.col("_off") + F.col("_next_lp"), F.element_at(F.col("_next_of"), row_sym)).alias("_next"),
-        "_n",
-        "_before_bucket",
-        "_first_all",
+        "_at",
+        F.max("_v").over(w_before).alias("_run"),
+        *[F.max(c).over(w_kb).alias(c) for c in consts],
     )
-    w_before = Window.partitionBy(*kb).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.select("*", F.max("_next").over(w_before).alias("_before_in"))
-    end = F.greatest(F.col("_first_all"), F.col("_before_bucket"), F.col("_before_in"))
-    candidates = rows.select(*kk, end.alias("_end"), "_pos", "_n").where(F.col("_end") <= F.col("_n"))
+    rows = runs.where(F.col("_at") == F.floor("_at"))  # probe rows sit at whole positions
+
+    # 4. Per row: the end of the shortest cover starting there; keep the best per key.
+    pos = F.col("_off") + F.col("_at").cast("long")
+    end = F.greatest(F.col("_first_all"), F.col("_before_bucket"), F.col("_off") + F.col("_run"))
+    candidates = rows.select(*kk, end.alias("_end"), pos.alias("_pos"), "_n").where(F.col("_end") <= F.col("_n"))
     best = candidates.groupBy(*kk).agg(F.min(F.col("_end") - F.col("_pos") + 1).cast("int").alias(out))
     return best.select(F.when(F.col(kk[0]), F.col(kk[1])).alias(key), out)
 
