@@ -31,7 +31,7 @@ from millrace.operators.relational import pivot_sums, top_n
 from millrace.operators.sketches import approx_distinct
 from millrace.session import output_path
 from millrace.sources.files import read_table
-from millrace.sources.sinks import write_report
+from millrace.sources.sinks import materialize, write_report
 
 ITEMS = ("rock", "paper", "scissor")
 
@@ -359,7 +359,9 @@ def complaints_by_group_job(spark: SparkSession, data_dir: str, output_dir: str
     out = output_dir or output_path(spark, "factory", "complaints_by_group")
     invoices = load_invoices(spark, data_dir)
     complaints = load_complaints(spark, data_dir)
-    return write_report(complaints_by_group(sale_lines(invoices), complaints), f"{out}/report", order_by=["customer_group"])
+    # The report reads the sale lines twice (matching and items bought); unpack once.
+    lines = materialize(sale_lines(invoices), "sale_lines")
+    return write_report(complaints_by_group(lines, complaints), f"{out}/report", order_by=["customer_group"])
 
 
 def qa_detection_rate_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
