@@ -14,7 +14,6 @@ rows never leave the JVM.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
