@@ -128,6 +128,24 @@ def shortest_cover(
     return best.select(F.when(F.col(kk[0]), F.col(kk[1])).alias(key), out)
 
 
+def shortest_cover_text(df: DataFrame, key: str, text: str, out: str = "cover", bucket_size: int = 4096) -> DataFrame:
+    """Per row of ``df``, the length of the shortest substring of ``text`` holding every
+    distinct character (code point) of the whole text; 0 for empty text, NULL for NULL.
+
+    The text is exploded into (key, position, character) rows and handed to
+    ``shortest_cover``, with fixed-size position blocks as buckets, so one very long text
+    is spread over many tasks like any hot key.
+    """
+    chars = df.select(F.col(key), F.posexplode(F.regexp_extract_all(F.col(text), F.lit("(?s)."), 0)).alias("_pos", "_ch"))
+    covers = shortest_cover(
+        chars, key=key, order_cols=[F.col("_pos")], symbol="_ch", bucket=F.floor(F.col("_pos") / bucket_size), out=out
+    )
+    texts = df.select(F.col(key), F.col(text).alias("_text"))
+    joined = texts.join(covers, on=key, how="left")
+    value = F.when(F.col("_text").isNull(), F.lit(None)).when(F.col("_text") == "", F.lit(0)).otherwise(F.col(out))
+    return joined.select(key, value.cast("int").alias(out))
+
+
 def collapse_runs(text: Column, k: int) -> Column:
     """Delete runs of ``k`` equal characters (Unicode code points).
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.sequences import collapse_runs, shortest_cover
+from millrace.operators.sequences import collapse_runs, shortest_cover, shortest_cover_text
 from millrace.sources.files import read_table, spread
 
 RUN_LENGTH = 3
@@ -30,6 +30,16 @@ def shortest_cover_events(events: DataFrame) -> DataFrame:
     )
 
 
+def shortest_covering_substring(documents: DataFrame) -> DataFrame:
+    """Per document, the length of the shortest stretch of its whole text that contains
+    every distinct character of the text (0 for empty text)."""
+    return shortest_cover_text(documents.select("doc_id", "text"), "doc_id", "text")
+
+
+def shortest_covering_substring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shortest_covering_substring(read_table(spark, data_dir, "documents"))
+
+
 def collapse_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_documents(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
 

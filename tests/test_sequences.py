@@ -66,3 +66,16 @@ def test_shortest_cover_random_against_brute_force(spark):
     df = spark.createDataFrame(rows, "k bigint, hour int, pos int, sym string").repartition(4)
     got = shortest_cover(df, key="k", order_cols=[F.col("hour"), F.col("pos")], symbol="sym", bucket=F.col("hour"))
     assert {r.k: r.cover for r in got.collect()} == expected
+
+
+def test_shortest_cover_text_against_brute_force(spark):
+    from millrace.operators.sequences import shortest_cover_text
+
+    rnd = random.Random(9)
+    texts = ["xxyzzw", "xxxx", "", None, "a😀b😀a", "ab" * 3000 + "c"]
+    texts += ["".join(rnd.choice("abcd😀") for _ in range(rnd.randint(1, 80))) for _ in range(40)]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
+    got = {r.id: r.cover for r in shortest_cover_text(df, "id", "t", bucket_size=16).collect()}
+    for i, t in enumerate(texts):
+        want = None if t is None else (0 if t == "" else brute_cover(list(t)))
+        assert got[i] == want, (i, t)
