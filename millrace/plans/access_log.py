@@ -111,10 +111,11 @@ def url_resources(lines: DataFrame) -> DataFrame:
 
 def endpoint_share(lines: DataFrame) -> DataFrame:
     """API traffic share: per resource of URLs with a query string, line count and
-    percentage of *all* lines (shares may sum to less than 100)."""
+    percentage of *all* lines (shares may sum to less than 100), largest share first."""
     url = _f(URL_FIELD)
     shared = share_of_total(lines, url_resource(url), where=url.contains("?"), key_name="resource")
-    return shared.select("resource", stem("resource").alias("method"), "count", "percentage")
+    out = shared.select("resource", stem("resource").alias("method"), "count", "percentage")
+    return out.orderBy(F.col("percentage").desc(), F.col("resource").asc())
 
 
 def log_day(first_field: Column) -> Column:
