@@ -21,18 +21,23 @@ def shortest_cover(
     key: str,
     order_cols: Sequence[Column],
     symbol: str,
-    bucket: Column,
+    bucket: Column | None = None,
     out: str = "cover",
     staging: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per ``key``, the length of the shortest run of consecutive rows (in the order of
     ``order_cols``, NULLs first) that holds every distinct ``symbol`` of that key (NULL
     is a symbol of its own).
 
-    ``bucket`` must be an order-preserving function of the leading ordering column (for
-    example the hour of a timestamp).  Rows are numbered inside each (key, bucket) and
-    the buckets are stitched together through small per-bucket tables, so a key with a
-    third of all rows is still spread over many tasks.
+    Rows are numbered inside each (key, bucket) and the buckets are stitched together
+    through small per-bucket tables.  By default the buckets come from range
+    partitioning on (key, ordering columns, scan position) into ``partitions`` parts
+    (default: the session's shuffle partitions): Spark samples the range bounds, so a key
+    with a third of all rows -- or a third of all rows being copies of one row -- is cut
+    into many order-preserving buckets, each at most one partition's worth.  A caller may
+    instead pass ``bucket``, an order-preserving function of the leading ordering column
+    (for example the hour of a timestamp).
 
     Method: number the key's rows 1..n.  ``next(q)`` is the position of the following row
     with the same symbol (n + 1 if none) and ``first_all`` the latest first appearance of
@@ -43,7 +48,16 @@ def shortest_cover(
     session's checkpoint dir) and every later step reads that compact table, so the input
     is scanned and sorted once and a lost executor recomputes from the written table.
     """
-    base = df.select(F.col(key).alias("_key"), bucket.alias("_bucket"), F.col(symbol).alias("_sym"), *order_cols)
+    if bucket is None:
+        staged = df.select(F.col(key), F.col(symbol), *order_cols, F.monotonically_increasing_id().alias("_scan_pos"))
+        order_names = staged.columns[2:]
+        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        staged = staged.repartitionByRange(n, F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order_names])
+        base = staged.select(
+            F.col(key).alias("_key"), F.spark_partition_id().alias("_bucket"), F.col(symbol).alias("_sym"), *order_names
+        )
+    else:
+        base = df.select(F.col(key).alias("_key"), bucket.alias("_bucket"), F.col(symbol).alias("_sym"), *order_cols)
     order_names = base.columns[3:]
     base, (kk, bk, sk) = null_first_keys(base, ["_key", "_bucket", "_sym"])
     kb = [*kk, *bk]

@@ -172,8 +172,9 @@ def approx_distinct_clients_per_resource(lines: DataFrame, lg_k: int = 14) -> Da
 def shortest_cover_client_resources(lines: DataFrame) -> DataFrame:
     """Per client address, the fewest consecutive requests touching every resource it requested.
 
-    Requests are ordered by the timestamp text and then the whole line; the hour prefix
-    of the timestamp is the bucket that spreads a busy client over many tasks.
+    Requests are ordered by the timestamp text and then the whole line; range
+    partitioning on that order cuts a busy client (or a burst of identical lines) into
+    many order-preserving buckets.
     """
     url = _f(URL_FIELD)
     staged = lines.where(url.isNotNull()).select(
@@ -187,7 +188,6 @@ def shortest_cover_client_resources(lines: DataFrame) -> DataFrame:
         key="client_ip",
         order_cols=[F.col("_t"), F.col("_line")],
         symbol="resource",
-        bucket=F.substring(F.col("_t"), 1, 13),
     )
 
 

@@ -19,14 +19,14 @@ def cleaned_documents(documents: DataFrame, k: int = RUN_LENGTH) -> DataFrame:
 
 def shortest_cover_events(events: DataFrame) -> DataFrame:
     """Per user, the fewest consecutive events (by ts, event_id, event_type; NULLs first)
-    that hold every event type the user ever had.  Hours of ``ts`` bucket the sequence."""
+    that hold every event type the user ever had.  Range partitioning on that order
+    buckets each user's sequence, so a very active user is spread over many tasks."""
     staged = events.select("user_id", "event_type", "ts", "event_id")
     return shortest_cover(
         staged,
         key="user_id",
         order_cols=[F.col("ts"), F.col("event_id"), F.col("event_type").alias("_type_order")],
         symbol="event_type",
-        bucket=F.date_trunc("hour", F.col("ts")),
     )
 
 

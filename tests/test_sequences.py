@@ -66,6 +66,19 @@ def test_shortest_cover_random_against_brute_force(spark):
     df = spark.createDataFrame(rows, "k bigint, hour int, pos int, sym string").repartition(4)
     got = shortest_cover(df, key="k", order_cols=[F.col("hour"), F.col("pos")], symbol="sym", bucket=F.col("hour"))
     assert {r.k: r.cover for r in got.collect()} == expected
+    # range-partition buckets: the hot key is cut into several order-preserving parts
+    adaptive = shortest_cover(df, key="k", order_cols=[F.col("hour"), F.col("pos")], symbol="sym", partitions=7)
+    assert {r.k: r.cover for r in adaptive.collect()} == expected
+
+
+def test_shortest_cover_with_a_hot_group_of_copies(spark):
+    # key 1 holds long runs of identical rows; they must still be split and counted exactly
+    rows = [(1, 0, "a")] * 500 + [(1, 1, "b")] + [(1, 2, "a")] * 300 + [(1, 3, "c")] + [(2, 0, "x"), (2, 1, "y")]
+    df = spark.createDataFrame(rows, "k int, t int, sym string")
+    got = shortest_cover(df, key="k", order_cols=[F.col("t")], symbol="sym", partitions=9)
+    want = {k: brute_cover([r[2] for r in rows if r[0] == k]) for k in (1, 2)}
+    assert want == {1: 302, 2: 2}
+    assert {r.k: r.cover for r in got.collect()} == want
 
 
 def test_shortest_cover_text_against_brute_force(spark):
