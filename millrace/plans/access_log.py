@@ -191,6 +191,26 @@ def shortest_cover_client_resources(lines: DataFrame) -> DataFrame:
     )
 
 
+def endpoint_error_rates(lines: DataFrame) -> DataFrame:
+    """Per requested resource: parsed requests, those the balancer answered with a 4xx or
+    a 5xx status, and the percentage of each (half up, 2 places)."""
+    parsed = parse_access_log(lines).where(F.col("url").isNotNull())
+    status = F.col("elb_status")
+    per = parsed.groupBy(url_resource(F.col("url")).alias("resource")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(status.between(400, 499), 1)).alias("client_errors"),
+        F.count(F.when(status.between(500, 599), 1)).alias("server_errors"),
+    )
+    return per.select(
+        "resource",
+        "requests",
+        "client_errors",
+        "server_errors",
+        percent(F.col("client_errors"), F.col("requests")).alias("client_error_percent"),
+        percent(F.col("server_errors"), F.col("requests")).alias("server_error_percent"),
+    )
+
+
 def endpoint_latency_percentiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per resource, the number of timed requests and the approximate 50th, 95th and 99th
     percentiles of their total processing time (request + backend + response seconds).
@@ -260,3 +280,7 @@ def shortest_cover_client_resources_job(spark: SparkSession, data_dir: str) -> D
 
 def endpoint_latency_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return endpoint_latency_percentiles(load_access_log(spark, data_dir))
+
+
+def endpoint_error_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return endpoint_error_rates(load_access_log(spark, data_dir))

@@ -97,3 +97,14 @@ SELECT {_RESOURCE} AS resource,
        count(DISTINCT CASE WHEN f[3] LIKE '%:%' THEN regexp_extract(f[3], '^(.*):[^:]*$', 1) ELSE f[3] END) AS exact_clients
 FROM l WHERE f[13] LIKE '%?%' GROUP BY 1
 """
+
+ENDPOINT_ERROR_RATES_SQL = f"""
+WITH p AS ({PARSE_ACCESS_LOG_SQL}),
+r AS (SELECT string_split(split_part(url, '?', 1), '/')[-1] AS resource, elb_status FROM p WHERE url IS NOT NULL)
+SELECT resource, count(*) AS requests,
+       count(*) FILTER (WHERE elb_status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE elb_status BETWEEN 500 AND 599) AS server_errors,
+       {_pct('count(*) FILTER (WHERE elb_status BETWEEN 400 AND 499)', 'count(*)')} AS client_error_percent,
+       {_pct('count(*) FILTER (WHERE elb_status BETWEEN 500 AND 599)', 'count(*)')} AS server_error_percent
+FROM r GROUP BY resource
+"""

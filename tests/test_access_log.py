@@ -67,6 +67,7 @@ CHECKS = [
     ("http_method_counts_job", "HTTP_METHOD_COUNTS_SQL"),
     ("top_clients_job", "TOP_CLIENTS_SQL"),
     ("shortest_cover_client_resources_job", "SHORTEST_COVER_CLIENT_RESOURCES_SQL"),
+    ("endpoint_error_rates_job", "ENDPOINT_ERROR_RATES_SQL"),
 ]
 
 
