@@ -4,7 +4,8 @@
   its own ``batch=<id>`` folder with overwrite.  A batch that is replayed after a crash
   (Spark replays the same offsets from the checkpoint) replaces its own partial output,
   so every input line lands exactly once.  Accepted rows and the quarantine are written
-  from the same micro-batch.
+  from the same micro-batch; sources read at most ``FILES_PER_TRIGGER`` files per batch,
+  so a backlog never becomes one unbounded batch.
 * Maintained aggregates (``endpoint_share``, ``rating_histogram``,
   ``complaints_by_group``) keep their running counts in Spark's checkpointed state
   store and rewrite the small result table after every batch, so it is always complete.
@@ -27,12 +28,14 @@ from millrace.sources.files import read_table, table_path
 from millrace.sources.schemas import SCHEMAS
 
 
-def stream_source(spark: SparkSession, source: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch: a backlog is worked off in bounded batches instead of one batch
+# holding everything that has arrived.
+FILES_PER_TRIGGER = 256
+
+
+def stream_source(spark: SparkSession, source: str, schema: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A stream of rows from Parquet files arriving in ``source`` (a folder or glob)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -69,19 +72,40 @@ ORDER_LINES_SCHEMA = (
 
 
 def access_log_ingest(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True):
-    """Turn arriving log lines into typed request records (``output/requests``) and keep
-    lines too short to hold a request in ``output/quarantine``."""
+    """Turn arriving log lines into typed request records and keep lines too short to
+    hold a request as a quarantine; read them with ``read_ingested_requests`` and
+    ``read_ingested_quarantine``.
+
+    Each micro-batch is parsed once and written in one pass, partitioned by status, to
+    its own ``batch=<id>`` folder.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = logs.parse_lines(batch).persist()
-        _write_batch(parsed.where("accepted").select(*logs.PARSED_COLUMNS), f"{output}/requests", batch_id)
-        _write_batch(parsed.where(~F.col("accepted")).select("line"), f"{output}/quarantine", batch_id)
-        parsed.unpersist()
+        parsed = logs.parse_lines(batch)
+        status = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("quarantine"))
+        parsed.withColumn("_status", status).drop("accepted").write.mode("overwrite").partitionBy("_status").parquet(
+            f"{output}/batch={batch_id}"
+        )
 
     lines = stream_source(spark, source, SCHEMAS["access_log"])
     return _run(lines.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
+def _read_ingested(spark: SparkSession, output: str, status: str, columns) -> DataFrame:
+    schema = StructType.fromDDL(PARSED_LOG_SCHEMA + ", line string, batch bigint, _status string")
+    return spark.read.schema(schema).parquet(output).where(F.col("_status") == status).select(*columns)
+
+
+def read_ingested_requests(spark: SparkSession, output: str) -> DataFrame:
+    """All typed request records written by ``access_log_ingest`` into ``output``."""
+    return _read_ingested(spark, output, "accepted", logs.PARSED_COLUMNS)
+
+
+def read_ingested_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """All lines ``access_log_ingest`` set aside as too short to hold a request."""
+    return _read_ingested(spark, output, "quarantine", ["line"])
+
+
 def order_lines_ingest(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True):
     """Unpack arriving export lines into product rows (``output/lines``), keeping lines
     that are not JSON objects in ``output/quarantine``."""
@@ -194,7 +218,7 @@ def access_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log table through the ingest job into a fresh location; return the records."""
     run = fresh_path(spark, "streams", "access_log_ingest")
     access_log_ingest(spark, _table_glob(data_dir, "access_log"), f"{run}/out", f"{run}/checkpoint")
-    return _read_batches(spark, f"{run}/out/requests", PARSED_LOG_SCHEMA)
+    return read_ingested_requests(spark, f"{run}/out")
 
 
 def order_lines_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

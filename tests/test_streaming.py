@@ -30,17 +30,17 @@ def test_ingest_and_share_resume_without_loss_or_repeats(spark, data_root, scrat
     share, share_ck = os.path.join(scratch_dir, "share"), os.path.join(scratch_dir, "share_ck")
     sj.access_log_ingest(spark, source, out, ck)
     sj.endpoint_share_maintained(spark, source, share, share_ck)
-    first_count = spark.read.parquet(os.path.join(out, "requests")).count()
+    first_count = sj.read_ingested_requests(spark, out).count()
     assert 0 < first_count < a.parse_access_log(lines).count()
     rest.coalesce(2).write.parquet(os.path.join(landing, "b"))
     for _ in range(2):  # the second run finds nothing new and must change nothing
         sj.access_log_ingest(spark, source, out, ck)
         sj.endpoint_share_maintained(spark, source, share, share_ck)
-        got = spark.read.schema(sj.PARSED_LOG_SCHEMA).parquet(os.path.join(out, "requests"))
-        assert rows_of_spark(got.select(*a.PARSED_COLUMNS)) == rows_of_spark(a.parse_access_log(lines))
+        got = sj.read_ingested_requests(spark, out)
+        assert rows_of_spark(got) == rows_of_spark(a.parse_access_log(lines))
         assert rows_of_spark(spark.read.parquet(share)) == rows_of_spark(a.endpoint_share(lines))
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
-    assert quarantine.count() == a.short_lines(lines).count()
+    quarantine = sj.read_ingested_quarantine(spark, out)
+    assert rows_of_spark(quarantine) == rows_of_spark(a.short_lines(lines))
 
 
 def test_order_lines_and_histogram_streams_match_batch(spark, data_root):
