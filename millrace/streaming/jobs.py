@@ -4,8 +4,9 @@
   its own ``batch=<id>`` folder with overwrite.  A batch that is replayed after a crash
   (Spark replays the same offsets from the checkpoint) replaces its own partial output,
   so every input line lands exactly once.  Accepted rows and the quarantine are written
-  from the same micro-batch; sources read at most ``FILES_PER_TRIGGER`` files per batch,
-  so a backlog never becomes one unbounded batch.
+  from the same micro-batch in one status-partitioned write, so each line is parsed
+  once and nothing is cached; sources read at most ``FILES_PER_TRIGGER`` files per
+  batch, so a backlog never becomes one unbounded batch.
 * Maintained aggregates (``endpoint_share``, ``rating_histogram``,
   ``complaints_by_group``) keep their running counts in Spark's checkpointed state
   store and rewrite the small result table after every batch, so it is always complete.
@@ -49,15 +50,6 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return query
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batches written by an append job (the ``batch`` folder name is not a column)."""
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in StructType.fromDDL(schema).fields])
-
-
 # ---------------------------------------------------------------- append jobs
 
 PARSED_LOG_SCHEMA = (
@@ -107,20 +99,42 @@ def read_ingested_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 
 def order_lines_ingest(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True):
-    """Unpack arriving export lines into product rows (``output/lines``), keeping lines
-    that are not JSON objects in ``output/quarantine``."""
+    """Unpack arriving export lines into product rows, keeping lines that are not JSON
+    objects as a quarantine; read them with ``read_ingested_order_lines`` and
+    ``read_ingested_order_quarantine``.
+
+    One pass per micro-batch: a line that is not a JSON object has no product list, so
+    the unpacker gives it exactly one (placeholder) row, which carries the line text
+    into the quarantine part of the same status-partitioned write.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = orders.parse_export_lines(batch).persist()
-        accepted = parsed.where("accepted").select("session_id", "order_id", "list_of_product")
-        _write_batch(orders.order_lines(accepted), f"{output}/lines", batch_id)
-        _write_batch(parsed.where(~F.col("accepted")).select("line"), f"{output}/quarantine", batch_id)
-        parsed.unpersist()
+        parsed = orders.parse_export_lines(batch)
+        rows = orders.order_lines(parsed, keep=["accepted", "line"])
+        status = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("quarantine"))
+        rows.select(
+            *orders.LINE_COLUMNS, F.when(~F.col("accepted"), F.col("line")).alias("line"), status.alias("_status")
+        ).write.mode("overwrite").partitionBy("_status").parquet(f"{output}/batch={batch_id}")
 
     lines = stream_source(spark, source, SCHEMAS["order_json"])
     return _run(lines.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
+def _read_order_output(spark: SparkSession, output: str, status: str, columns) -> DataFrame:
+    schema = StructType.fromDDL(ORDER_LINES_SCHEMA + ", line string, batch bigint, _status string")
+    return spark.read.schema(schema).parquet(output).where(F.col("_status") == status).select(*columns)
+
+
+def read_ingested_order_lines(spark: SparkSession, output: str) -> DataFrame:
+    """All product rows written by ``order_lines_ingest`` into ``output``."""
+    return _read_order_output(spark, output, "accepted", orders.LINE_COLUMNS)
+
+
+def read_ingested_order_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """All export lines ``order_lines_ingest`` set aside as not being JSON objects."""
+    return _read_order_output(spark, output, "quarantine", ["line"])
+
+
 # ---------------------------------------------------------------- maintained aggregates
 
 
@@ -224,7 +238,7 @@ def access_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lines_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_path(spark, "streams", "order_lines")
     order_lines_ingest(spark, _table_glob(data_dir, "order_json"), f"{run}/out", f"{run}/checkpoint")
-    return _read_batches(spark, f"{run}/out/lines", ORDER_LINES_SCHEMA)
+    return read_ingested_order_lines(spark, f"{run}/out")
 
 
 def endpoint_share_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,16 @@ def test_ingest_and_share_resume_without_loss_or_repeats(spark, data_root, scrat
     assert rows_of_spark(quarantine) == rows_of_spark(a.short_lines(lines))
 
 
-def test_order_lines_and_histogram_streams_match_batch(spark, data_root):
+def test_order_lines_and_histogram_streams_match_batch(spark, data_root, scratch_dir):
     d = os.path.join(data_root, "odd")
     assert rows_of_spark(sj.order_lines_stream_job(spark, d)) == rows_of_spark(o.order_lines_job(spark, d))
+    # the quarantine holds exactly the lines that are not JSON objects
+    out, ck = os.path.join(scratch_dir, "orders"), os.path.join(scratch_dir, "orders_ck")
+    sj.order_lines_ingest(spark, os.path.join(d, "order_json.parque[t]"), out, ck)
+    parsed = o.parse_export_lines(o.load_order_json(spark, d))
+    want = parsed.where("not accepted").select("line")
+    assert rows_of_spark(sj.read_ingested_order_quarantine(spark, out)) == rows_of_spark(want)
+    assert rows_of_spark(sj.read_ingested_order_lines(spark, out)) == rows_of_spark(o.order_lines_job(spark, d))
     assert rows_of_spark(sj.rating_histogram_stream_job(spark, d)) == rows_of_spark(r.rating_histogram_job(spark, d))
 
 
