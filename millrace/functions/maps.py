@@ -126,15 +126,20 @@ def record_texts(list_col: ColumnOrName) -> Column:
     )
 
 
-# One part of a ``K=V,K=V`` record: key, the ``=`` if present, and the value up to the
-# next ``=`` or ``,``; the rest of the part (``=b`` in ``K=a=b``) is skipped.
-_PAIR = r"(?:^|,)([^,=]*)(=?)([^,=]*)[^,]*"
+# One part of a ``K=V,K=V`` record, led by its comma: key, the ``=`` if present, and the
+# value up to the next ``=`` or ``,``; the rest of the part (``=b`` in ``K=a=b``) is skipped.
+_PAIR = r",([^,=]*)(=?)([^,=]*)[^,]*"
 
 
 def record_pairs(record: ColumnOrName) -> Column:
     """The parts of a ``K=V,K=V`` record as a struct of three parallel arrays
-    (``keys``, ``has_value``, ``values``), from one regular expression per array."""
-    r = _col(record)
+    (``keys``, ``eq``, ``values``), from one regular expression per array.
+
+    The record is read with a comma in front, so every part, empty ones included, starts
+    with a comma and no match is ever empty: there is exactly one match per part, as
+    with splitting on commas.
+    """
+    r = F.concat(F.lit(","), _col(record))
     return F.struct(
         F.regexp_extract_all(r, F.lit(_PAIR), 1).alias("keys"),
         F.regexp_extract_all(r, F.lit(_PAIR), 2).alias("eq"),

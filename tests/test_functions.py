@@ -61,6 +61,9 @@ def test_pairs_rules(spark):
     assert (out["Bare_0"], out["Bare_1"]) == (True, None)
     assert (out["Missing_0"], out["Missing_1"]) == (False, None)
     assert (out["price_0"], out["price_1"]) == (False, None)  # keys are case-sensitive
+    # an empty part in front must not hide the part after it
+    lead = spark.createDataFrame([(",Price=1.5",)], "s string").select(record_pairs("s").alias("p"))
+    assert tuple(lead.select(*pair_value(F.col("p"), "Price")).first()) == (True, "1.5")
 
 
 def test_url_resource_and_stem(spark):
