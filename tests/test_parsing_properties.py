@@ -100,3 +100,15 @@ def test_pair_value_matches_python(spark, records):
         want = python_pairs(r)
         for j, k in enumerate(keys):
             assert (got[i][f"p{j}"], got[i][f"v{j}"]) == (k in want, want.get(k)), (r, k)
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(count_maps(), min_size=1, max_size=20))
+def test_count_map_keeps_last_count(spark, texts):
+    from millrace.functions.maps import count_map
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.m for r in df.select("i", count_map("t").alias("m")).collect()}
+    for i, t in enumerate(texts):
+        entries = python_entries(t)
+        assert got[i] == (None if entries is None else dict(entries)), t
