@@ -26,3 +26,12 @@ def test_split_and_materialize(spark, scratch_dir):
     assert sorted(r.x for r in bad.collect()) == [2, 3]
     m = materialize(df, "t", os.path.join(scratch_dir, "m"))
     assert m.count() == 3
+
+
+def test_spread_only_touches_inputs_with_too_few_splits(spark):
+    from millrace.sources.files import spread
+
+    many = spark.range(0, 1000, numPartitions=16)
+    assert spread(many, 8) is many  # enough splits already: returned as it is, no shuffle
+    one = spark.range(0, 1000, numPartitions=1)
+    assert spread(one, 8).rdd.getNumPartitions() == 8
