@@ -31,14 +31,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     without the setting is an error, because a machine-local folder is not shared.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     in_use = sc.getCheckpointDir()
-    if configured:
-        if not in_use:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
     if in_use:
         return _RANDOM_CHILD.sub("", in_use)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
