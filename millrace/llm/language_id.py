@@ -78,7 +78,9 @@ class _Model:
         return np.array([sum(len(compress(b)) for b in blocks) for compress in self.compress], dtype=np.int64)
 
 
-_model = lru_cache(maxsize=2)(_Model)
+@lru_cache(maxsize=2)
+def _model(dictionaries: tuple[tuple[str, bytes], ...]) -> _Model:
+    return _Model(dictionaries)
 
 
 def identify(

@@ -1,13 +1,14 @@
 """Scoring text with a language model: prediction by partial matching over bytes.
 
 A text is its words (ASCII letters in lower case, split at ASCII white space) and an end.
-The model predicts each byte of a word from the bytes before it in the word: from the whole
-beginning of the word, else from its last five bytes, its last four, and so on.  A context
-that has not seen the byte escapes to the next shorter one, with an estimate from the number
-of different bytes it has seen; those bytes are excluded from then on.
-
-Because contexts end at the word's beginning, the model learns from word counts and scores
-each distinct word once, however often it occurs.
+The longest match is a whole word that the teaching texts use; any other word is spelled.
+Each of its bytes is predicted from the last five bytes of the word, else from the last
+four, and so on.  A context that has not seen the byte escapes to the next shorter one, with
+an estimate from the number of different bytes it has seen; those bytes are excluded from
+then on.
+
+Because contexts end at the word's beginning, the trie learns from the vocabulary, and each
+distinct word is scored once, however often it occurs.
 """
 
 from __future__ import annotations
@@ -24,12 +25,9 @@ from millrace.llm.arrow import ragged_positions
 
 END = "\n"
 ORDER = 5
-PREFIX_BYTES = 24
 SYMBOLS = 255
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-_HASHED = np.uint64(1 << 63)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -41,8 +39,7 @@ class Predictions:
     """Every byte that a list of words makes the model predict, with its context of each order.
 
     ``nodes[k]`` holds context and byte together, ``contexts[k]`` the context alone; ``valid[k]``
-    is false where the word has no context of that order.  The last order is the whole
-    beginning of the word, where that is longer than ``ORDER`` bytes.
+    is false where the word has no context of that order.
     """
 
     def __init__(self, words: list[bytes]):
@@ -62,33 +59,19 @@ class Predictions:
             self.nodes.append(node)
             self.contexts.append(node >> np.uint64(8) | np.uint64(k << 56))
             self.valid.append(valid)
-        # Hashes of the words' beginnings, one byte further in every step.
-        beginnings = np.zeros(len(data), dtype=np.uint64)
-        going, value = np.arange(len(words)), np.zeros(len(words), dtype=np.uint64)
-        for j in range(PREFIX_BYTES):
-            going = going[sizes[going] > j]
-            value[going] = (value[going] ^ data[starts[going] + j]) * _STEP
-            value[going] ^= value[going] >> np.uint64(29)
-            beginnings[starts[going] + j] = value[going]
-        self.nodes.append(beginnings[self.at] | _HASHED)
-        self.contexts.append(beginnings[self.at - 1] | _HASHED)
-        self.valid.append((depth > ORDER) & (depth < PREFIX_BYTES))
-
-
-def count_nodes(words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, ...]:
+
+
+def count_nodes(words: list[bytes]) -> tuple[np.ndarray, ...]:
     """Node, context, the node of the next shorter context, and how often it occurs."""
     seen = Predictions(words)
-    weight = counts[seen.word]
     parts = []
     for k, (nodes, contexts, valid) in enumerate(zip(seen.nodes, seen.contexts, seen.valid)):
         below = seen.nodes[k - 1] if k else np.zeros_like(nodes)
         chosen = np.flatnonzero(valid)
-        values, first, inverse = np.unique(nodes[chosen], return_index=True, return_inverse=True)
-        total = np.bincount(inverse, weights=weight[chosen], minlength=len(values)).astype(np.int64)
+        values, first, total = np.unique(nodes[chosen], return_index=True, return_counts=True)
         rows = chosen[first]
-        # Orders of packed bytes carry their order, so that contexts of different orders differ.
-        parts.append((values | np.uint64(k << 56) if k <= ORDER else values, contexts[rows],
-                      below[rows] | np.uint64(max(k - 1, 0) << 56), total))
+        # The order stands above the packed bytes, so that nodes of different orders differ.
+        parts.append((values | np.uint64(k << 56), contexts[rows], below[rows] | np.uint64(max(k - 1, 0) << 56), total))
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
@@ -118,11 +101,11 @@ class Trie:
         n = len(seen.at)
         result, left = np.zeros(n), np.arange(n)
         gone, gone_different = np.zeros(n), np.zeros(n)
-        for k in range(ORDER + 1, -1, -1):
+        for k in range(ORDER, -1, -1):
             rows = left[seen.valid[k][left]]
             context = self._find(self.contexts, seen.contexts[k][rows])
             rows, context = rows[context >= 0], context[context >= 0]
-            node = self._find(self.nodes, seen.nodes[k][rows] | np.uint64(k << 56 if k <= ORDER else 0))
+            node = self._find(self.nodes, seen.nodes[k][rows] | np.uint64(k << 56))
             total = np.maximum(self.total[context] - gone[rows], 0.0)
             different = np.maximum(self.different[context] - gone_different[rows], 0.0)
             hit = node >= 0
@@ -174,8 +157,8 @@ def word_counts(docs: DataFrame, text_col: str, teaches_col: str) -> DataFrame:
     )
 
 
-def learn(counts: DataFrame, max_nodes_per_order: int = 1 << 20) -> Trie:
-    """The model's trie from word counts.
+def learn(vocabulary: DataFrame, max_nodes_per_order: int = 1 << 20) -> Trie:
+    """The trie of a column of distinct words, each counting once: new words look like rare ones.
 
     Nodes are counted over the whole vocabulary.  Those that fewer than one in
     ``max_nodes_per_order`` predicted bytes pass through are left to the shorter contexts,
@@ -187,16 +170,14 @@ def learn(counts: DataFrame, max_nodes_per_order: int = 1 << 20) -> Trie:
         for batch in batches:
             for k in range(0, batch.num_rows, 100_000):
                 part = batch.slice(k, 100_000)
-                words = part.column(0).cast(pa.binary()).to_pylist()
-                columns = count_nodes(words, np.asarray(part.column(1), dtype=np.float64))
+                columns = count_nodes(part.column(0).cast(pa.binary()).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c.view(np.int64)) for c in columns], names=["node", "context", "below", "n"]
+                    [pa.array(c.astype(np.uint64).view(np.int64)) for c in columns], names=["node", "context", "below", "n"]
                 )
 
-    known = counts.where("n > 0")
-    predicted = known.agg(F.sum(F.col("n") * (F.octet_length("word") + 1))).first()[0] or 0
+    predicted = vocabulary.agg(F.sum(F.octet_length("word") + 1)).first()[0] or 0
     kept = (
-        known.select("word", "n").mapInArrow(nodes, "node long, context long, below long, n long")
+        vocabulary.select("word").mapInArrow(nodes, "node long, context long, below long, n long")
         .groupBy("node").agg(F.sum("n").alias("n"), F.min("context").alias("context"), F.min("below").alias("below"))
         .where(F.col("n") >= predicted / max_nodes_per_order)
         .select("node", "context", "below", "n").toArrow()
@@ -225,14 +206,21 @@ def score_documents(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), teaches.alias("teaches"))
     counts = materialize(word_counts(texts, "text", "teaches"), "word_counts")
     total, different = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    trie = spark.sparkContext.broadcast(learn(counts))
-
-    def word_scores(words: pa.Array) -> pa.Array:
-        parts = [trie.value.score(words.slice(k, 50_000).cast(pa.binary()).to_pylist()) for k in range(0, len(words), 50_000)]
-        return pa.array(np.concatenate([np.zeros(0), *parts]))
-
-    word_scores.__annotations__ = {"words": pa.Array, "return": pa.Array}
-    scored = counts.select("word", "n", F.log10(F.col("n") + 1).alias("base"), F.arrow_udf(word_scores, "double")("word").alias("model"))
+    trie = spark.sparkContext.broadcast(learn(counts.where("n > 0")))
+
+    def word_scores(words: pa.Array, counts: pa.Array) -> pa.Array:
+        n = np.asarray(counts, dtype=np.float64)
+        # Half of each different word's count makes up the chance of a new word, which is then spelled.
+        scores = np.log10(np.maximum(n - 0.5, 0.5) / max(total, 1))
+        new = np.flatnonzero(n == 0)
+        for k in range(0, len(new), 50_000):
+            rows = new[k:k + 50_000]
+            scores[rows] = trie.value.score(words.take(pa.array(rows)).cast(pa.binary()).to_pylist())
+            scores[rows] += np.log10(different / 2 / total) if total else 0.0
+        return pa.array(scores)
+
+    word_scores.__annotations__ = {"words": pa.Array, "counts": pa.Array, "return": pa.Array}
+    scored = counts.select("word", "n", F.log10(F.col("n") + 1).alias("base"), F.arrow_udf(word_scores, "double")("word", "n").alias("model"))
     frequent = spark.sparkContext.broadcast({
         r.word.encode(): (1, int(r.n > 0), r.base, r.model) for r in scored.where(F.col("n") > total / frequent_words).collect()
     })

@@ -5,19 +5,18 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm.language_model import Predictions, Trie, count_nodes, score_documents, words_of
 
 
-def trained(words: dict[bytes, int]) -> Trie:
-    return Trie(*count_nodes(list(words), np.array(list(words.values()), dtype=float)))
+def trained(words: list[bytes]) -> Trie:
+    return Trie(*count_nodes(words))
 
 
 def test_probabilities_of_all_bytes_add_up_to_one():
-    trie = trained({b"the": 50, b"then": 7, b"thesis": 3, b"other": 9, b"a": 4, b"\n": 6, b"thesistation": 2})
+    trie = trained([b"the", b"then", b"thesis", b"other", b"a", b"\n", b"thesistation"])
     for start in (b"", b"t", b"th", b"the", b"thesis", b"xyz", b"thesistat"):
         total = 0.0
         for symbol in range(1, 256):
