@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import byte_bpe, decontamination, language_id, language_model, neighbours, quality, secrets, set_join, warc
+from millrace.llm import byte_bpe, decontamination, language_id, language_model, neighbours, quality
+from millrace.llm import repeated_passages, secrets, set_join, warc
 from millrace.session import fresh_path
 from millrace.sources.files import table_path
 from millrace.sources.sinks import materialize
@@ -96,6 +97,17 @@ def document_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unique_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the 400-byte strings that occur more than once."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    repeated = repeated_passages.find_repeated(docs).withColumnRenamed("id", "doc_id")
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    left = docs.join(repeated, "doc_id", "left").select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), repeated_passages.without_runs(text, F.col("runs")).alias("left")
+    )
+    return left.select("doc_id", "n_bytes", "left.n_removed", "left.n_spans", F.sha2("left.kept", 256).alias("kept_sha256"))
+
+
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 85 per cent equal."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
