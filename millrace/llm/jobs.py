@@ -99,13 +99,9 @@ def document_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the 400-byte strings that occur more than once."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    repeated = repeated_passages.find_repeated(docs).withColumnRenamed("id", "doc_id")
-    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    left = docs.join(repeated, "doc_id", "left").select(
-        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), repeated_passages.without_runs(text, F.col("runs")).alias("left")
-    )
-    return left.select("doc_id", "n_bytes", "left.n_removed", "left.n_spans", F.sha2("left.kept", 256).alias("kept_sha256"))
+    docs = _table(spark, data_dir, "documents")
+    left = repeated_passages.remove_repeated(docs)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,15 +145,17 @@ def _runs(repeated: np.ndarray) -> list[int]:
     return edges.tolist()
 
 
-def find_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
-    """``id, runs``: for documents with repeated strings, the runs of their starts.
-
-    ``runs`` holds the first and last start of each run, in bytes of the UTF-8 text.  A string
-    counts as repeated when its bytes also start anywhere else, in the same document or
-    another.  ``length`` is at least 128.
+def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
+    """Every document without the strings of ``length`` bytes that occur more than once.
+
+    Returns ``<id_col>, n_bytes, kept, n_removed, n_spans``: the size of the UTF-8 text, the
+    bytes left of it, and how many bytes went in how many runs.  A string counts as repeated
+    when its bytes also start anywhere else, in the same document or another; copies may
+    overlap, and all are judged on the whole input.  ``length`` is at least 128.  A null text
+    counts as empty.  Ids are unique.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.encode(F.col(text_col), "UTF-8").alias("text")).where(
-        F.octet_length("text") >= length
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("id"), F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8").alias("text")
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +174,13 @@ def find_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     names=["key", "around", "id", "low", "high", "anchor"],
                 )
 
-    rows = materialize(texts.mapInArrow(cut, "key long, around long, id long, low long, high long, anchor long"), "stretches")
+    every = materialize(
+        texts.where(F.octet_length("text") >= length).mapInArrow(cut, "key long, around long, id long, low long, high long, anchor long"),
+        "stretches",
+    )
+    # Most anchors occur once; only rows of the others go on.
+    anchors = materialize(every.groupBy("key").count().where("count > 1").select("key"), "repeated_anchors")
+    rows = materialize(every.join(anchors, "key"), "candidate_stretches")
     different = rows.groupBy("key", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "low", "high", "anchor")).alias("one"))
     shared = different.groupBy("key").count().where("count > 1").select("key")
     asked = (
@@ -224,15 +232,15 @@ def find_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     placed = rows.join(found, ["key", "around"]).select(
         "id", F.when(F.col("all"), F.array("low", "high")).otherwise(F.transform("runs", lambda r: r + F.col("low"))).alias("runs")
     )
-    return placed.groupBy("id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    runs = placed.groupBy("id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    # Both joins with the texts read one shuffle of them.
+    return texts.join(runs, "id", "left").select(
+        F.col("id").alias(id_col), F.octet_length("text").cast("long").alias("n_bytes"), _without(F.col("text"), F.col("runs"), length).alias("left")
+    ).select(id_col, "n_bytes", "left.*")
 
 
-def without_runs(text: Column, runs: Column, length: int = 400) -> Column:
-    """What is left of UTF-8 bytes without the strings that start in ``runs``.
-
-    A struct ``kept binary, n_removed long, n_spans long``; a null text counts as empty, and
-    null runs remove nothing.  Bytes covered by several strings are removed once.
-    """
+def _without(text: Column, runs: Column, length: int) -> Column:
+    """What is left of a text without the strings that start in ``runs`` (first and last start of each run)."""
 
     def run(texts: pa.Array, runs: pa.Array) -> pa.Array:
         kept, removed, spans = [], [], []

@@ -5,9 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
-from millrace.llm.repeated_passages import find_repeated, without_runs
+from millrace.llm.repeated_passages import remove_repeated
 from millrace.llm.suffix_array import suffix_array
 
 
@@ -32,7 +30,7 @@ def brute(texts: dict[int, bytes], length: int) -> dict[int, tuple[bytes, int, i
     return out
 
 
-def test_removal(spark, monkeypatch):
+def test_removal(spark):
     rng = random.Random(3)
     words = lambda n: " ".join(rng.choice(["ti", "on", "er", "thé", "in", "sh"]) + rng.choice("abcdefgh") * rng.randint(0, 3) for _ in range(n))
     shared = [words(n) for n in (20, 28, 40, 60, 300)]
@@ -46,9 +44,6 @@ def test_removal(spark, monkeypatch):
     texts += ["a" * 700, "ab" * 300, "x" * 128, "x" * 127, "q" * 129, "", None, texts[7] + texts[7]]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, runs int").repartition(6)
     want = brute({i: (t or "").encode() for i, t in enumerate(texts)}, 128)
-    runs = find_repeated(docs, length=128).withColumnRenamed("id", "doc_id")
-    text = F.encode("text", "UTF-8")
-    left = docs.drop("runs").join(runs, "doc_id", "left").select("doc_id", without_runs(text, F.col("runs"), 128).alias("left"))
-    got = {r.doc_id: (bytes(r.left.kept), r.left.n_removed, r.left.n_spans) for r in left.collect()}
+    got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeated(docs, length=128).collect()}
     assert {i for i in want if got[i] != want[i]} == set()
-    assert find_repeated(docs.limit(0)).count() == 0
+    assert remove_repeated(docs.limit(0)).count() == 0
