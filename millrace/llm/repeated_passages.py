@@ -226,14 +226,15 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     whole = different.where("n > 1").select("key", "around", F.lit(None).cast("array<long>").alias("runs"))
     # A stretch that occurs twice as a whole repeats from its first start to its last.
-    found = whole.union(partly).groupBy("key", "around").agg(
-        F.max(F.col("runs").isNull()).alias("all"), F.max("runs").alias("runs")
+    # Written before the join, so that a stretch with very many copies can be split over tasks there.
+    found = materialize(
+        whole.union(partly).groupBy("key", "around").agg(F.max(F.col("runs").isNull()).alias("all"), F.max("runs").alias("runs")),
+        "repeated_stretches",
     )
     placed = rows.join(found, ["key", "around"]).select(
         "id", F.when(F.col("all"), F.array("low", "high")).otherwise(F.transform("runs", lambda r: r + F.col("low"))).alias("runs")
     )
     runs = placed.groupBy("id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
-    # Both joins with the texts read one shuffle of them.
     return texts.join(runs, "id", "left").select(
         F.col("id").alias(id_col), F.octet_length("text").cast("long").alias("n_bytes"), _without(F.col("text"), F.col("runs"), length).alias("left")
     ).select(id_col, "n_bytes", "left.*")
