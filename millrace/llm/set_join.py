@@ -254,8 +254,9 @@ def similar_documents(
     others = F.sequence(F.lit(0), F.col("parts") - 1)
     placed = families.join(parts, "component").select("id", "component", part.alias("own"), F.explode(others).alias("other"))
     placed = placed.select("id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("family"))
+    # The list of family members grows with the corpus, so it is never broadcast.
     joined = (
-        texts.join(placed, "id").select("family", "id", "text").repartition("family").sortWithinPartitions("family")
+        texts.join(placed.hint("merge"), "id").select("family", "id", "text").repartition("family").sortWithinPartitions("family")
         .mapInArrow(_join_families(width, percent), "a long, b long").where("a != b")
     )
     return connected_components(joined)
