@@ -23,7 +23,7 @@ from millrace.llm.arrow import offsets_of, ragged_positions, slices_by_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_RANK = np.int32(2**31 - 1)
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 
 
 def load_ranks(path: str) -> bytes:
@@ -200,7 +200,7 @@ def encode(spark: SparkSession, text: Column, rank_file: bytes, pattern: str = S
     def run(texts: pa.Array) -> pa.Array:
         codec = _codec(shared.value, pattern)
         parts = []
-        for a, b in slices_by_bytes(texts):
+        for a, b in slices_by_bytes(texts, 1 << 19):
             ids, sizes = codec.encode(texts.slice(a, b - a).to_pylist())
             parts.append(pa.ListArray.from_arrays(pa.array(offsets_of(sizes)), pa.array(ids)))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
@@ -219,7 +219,7 @@ def decode(spark: SparkSession, ids: Column, rank_file: bytes) -> Column:
     def run(lists: pa.Array) -> pa.Array:
         codec = _codec(shared.value, SPLIT_PATTERN)
         out: list[bytes] = []
-        step = 500
+        step = 100
         for k in range(0, len(lists), step):
             part = lists.slice(k, step).fill_null([])
             counts = np.asarray(part.value_lengths(), dtype=np.int64)

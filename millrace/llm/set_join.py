@@ -41,7 +41,7 @@ _word_hashes = _WordHashes()
 
 def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of all texts in one array, and the size of each text's set."""
-    if len(_word_hashes) > 300_000:
+    if len(_word_hashes) > 100_000:
         _word_hashes.clear()
     words: list[bytes] = []
     ends = np.zeros(len(texts), dtype=np.int64)
