@@ -74,16 +74,3 @@ def sql_over_views(spark: SparkSession, query: str, replace: bool = True, **tabl
             df.createTempView(name)
     return spark.sql(query)
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy per-row work (text parsing) at least one task per core.
-
-    A small input stored as one file split would otherwise be parsed by a single task.
-    Large inputs already have more splits than cores and are returned unchanged, so on
-    a cluster this adds no shuffle.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

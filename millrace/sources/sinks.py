@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -30,15 +30,21 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()
 
     Reports are small summaries, so one file is cheap: the data is gathered into one
     partition only after all aggregation is done, and sorted *after* that gather so the
-    file is really in order.  The returned DataFrame reads the written file with the
-    report's own schema.
+    file is really in order.  The returned DataFrame reads a staged copy, so it stays
+    valid when a later run replaces the file; ``read_report`` reads the file itself.
     """
     out = df.repartition(1) if single_file else df
     if order_by:
         out = out.sortWithinPartitions(*order_by) if single_file else out.orderBy(*order_by)
-    out.write.mode("overwrite").options(**_CSV_TEXT_OPTIONS).csv(path)
-    spark = df.sparkSession
-    return spark.read.schema(df.schema).options(**_CSV_READ_OPTIONS).csv(path)
+    staged = materialize(out, "report")
+    written = staged.coalesce(1) if single_file else staged
+    written.write.mode("overwrite").options(**_CSV_TEXT_OPTIONS).csv(path)
+    return staged
+
+
+def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A report written by ``write_report``, with its text and NULLs exactly as they were."""
+    return spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(path)
 
 
 STATUS_COL = "_status"

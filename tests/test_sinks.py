@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from millrace.sources.sinks import materialize, write_report, write_split
+from millrace.sources.sinks import materialize, read_report, write_report, write_split
 
 
 def test_report_round_trip_keeps_text_exactly(spark, scratch_dir):
@@ -12,11 +12,13 @@ def test_report_round_trip_keeps_text_exactly(spark, scratch_dir):
     df = spark.createDataFrame(rows, "k string, v double")
     path = os.path.join(scratch_dir, "report")
     back = write_report(df, path, order_by=["v"])
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    for df_back in (back, read_report(spark, path, df.schema)):
+        assert sorted(map(tuple, df_back.collect()), key=repr) == sorted(rows, key=repr)
     assert len([n for n in os.listdir(path) if n.endswith(".csv")]) == 1
     # writing again replaces the earlier output
     back2 = write_report(df.limit(2), path, order_by=["v"])
-    assert back2.count() == 2
+    assert back2.count() == 2 and read_report(spark, path, df.schema).count() == 2
+    assert back.count() == 6  # the first result is still readable
 
 
 def test_split_and_materialize(spark, scratch_dir):
@@ -26,12 +28,3 @@ def test_split_and_materialize(spark, scratch_dir):
     assert sorted(r.x for r in bad.collect()) == [2, 3]
     m = materialize(df, "t", os.path.join(scratch_dir, "m"))
     assert m.count() == 3
-
-
-def test_spread_only_touches_inputs_with_too_few_splits(spark):
-    from millrace.sources.files import spread
-
-    many = spark.range(0, 1000, numPartitions=16)
-    assert spread(many, 8) is many  # enough splits already: returned as it is, no shuffle
-    one = spark.range(0, 1000, numPartitions=1)
-    assert spread(one, 8).rdd.getNumPartitions() == 8
