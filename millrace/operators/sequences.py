@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,22 +143,35 @@ def shortest_cover(
     return best.select(F.when(F.col(kk[0]), F.col(kk[1])).alias(key), out)
 
 
-def shortest_cover_text(df: DataFrame, key: str, text: str, out: str = "cover", bucket_size: int = 4096) -> DataFrame:
+def _shortest_cover_of(text: str) -> int:
+    """Length of the shortest stretch of ``text`` with all its characters: one pass with two ends."""
+    missing = len(set(text))
+    held = dict.fromkeys(text, 0)
+    best, start = len(text), 0
+    for end, char in enumerate(text, 1):
+        missing -= not held[char]
+        held[char] += 1
+        while not missing:
+            best = min(best, end - start)
+            first = text[start]
+            held[first] -= 1
+            missing += not held[first]
+            start += 1
+    return best
+
+
+def shortest_cover_text(df: DataFrame, key: str, text: str, out: str = "cover") -> DataFrame:
     """Per row of ``df``, the length of the shortest substring of ``text`` holding every
     distinct character (code point) of the whole text; 0 for empty text, NULL for NULL.
 
-    The text is exploded into (key, position, character) rows and handed to
-    ``shortest_cover``, with fixed-size position blocks as buckets, so one very long text
-    is spread over many tasks like any hot key.
+    A text fits in a row, so it is scanned where it is read, without a shuffle.
     """
-    chars = df.select(F.col(key), F.posexplode(F.regexp_extract_all(F.col(text), F.lit("(?s)."), 0)).alias("_pos", "_ch"))
-    covers = shortest_cover(
-        chars, key=key, order_cols=[F.col("_pos")], symbol="_ch", bucket=F.floor(F.col("_pos") / bucket_size), out=out
-    )
-    texts = df.select(F.col(key), F.col(text).alias("_text"))
-    joined = texts.join(covers, on=key, how="left")
-    value = F.when(F.col("_text").isNull(), F.lit(None)).when(F.col("_text") == "", F.lit(0)).otherwise(F.col(out))
-    return joined.select(key, value.cast("int").alias(out))
+
+    def covers(texts: pa.Array) -> pa.Array:
+        return pa.array([None if t is None else _shortest_cover_of(t) for t in texts.to_pylist()], pa.int32())
+
+    covers.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return df.select(key, F.arrow_udf(covers, "int")(text).alias(out))
 
 
 def collapse_runs(text: Column, k: int) -> Column:

@@ -88,7 +88,7 @@ def test_shortest_cover_text_against_brute_force(spark):
     texts = ["xxyzzw", "xxxx", "", None, "a😀b😀a", "ab" * 3000 + "c"]
     texts += ["".join(rnd.choice("abcd😀") for _ in range(rnd.randint(1, 80))) for _ in range(40)]
     df = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
-    got = {r.id: r.cover for r in shortest_cover_text(df, "id", "t", bucket_size=16).collect()}
+    got = {r.id: r.cover for r in shortest_cover_text(df, "id", "t").collect()}
     for i, t in enumerate(texts):
         want = None if t is None else (0 if t == "" else brute_cover(list(t)))
         assert got[i] == want, (i, t)
