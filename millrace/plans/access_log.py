@@ -15,7 +15,7 @@ from millrace.functions.text import field_at, percent, stem, url_resource
 from millrace.operators.relational import share_of_total, top_n
 from millrace.operators.sequences import shortest_cover
 from millrace.operators.sketches import approx_distinct
-from millrace.session import output_path
+from millrace.session import fresh_path
 from millrace.sources.files import read_table
 from millrace.sources.sinks import write_split
 
@@ -63,25 +63,29 @@ def _client_port(field: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Typed request records for every line, plus ``accepted`` (at least 13 fields) and the line text."""
-    n = F.size(F.split(F.col("value"), " "))
-    f2 = _blank_to_null(_f(2))
+    """Typed request records for every line, plus ``accepted`` (at least 13 fields) and the text of shorter lines."""
+    # The generator keeps the optimizer from splitting the line again for every field.
+    split = F.struct(F.col("value"), F.split("value", " ").alias("_fields"))
+    lines = lines.select(F.inline(F.array(split)))
+    accepted = F.size("_fields") >= MIN_REQUEST_FIELDS
+    field = lambda i: F.get("_fields", F.lit(i))
+    f2 = _blank_to_null(field(2))
     return lines.select(
-        F.try_to_timestamp(_blank_to_null(_f(0)), F.lit(TIMESTAMP_FORMAT)).alias("ts"),
+        F.try_to_timestamp(_blank_to_null(field(0)), F.lit(TIMESTAMP_FORMAT)).alias("ts"),
         _blank_to_null(client_ip(f2)).alias("client_ip"),
         _blank_to_null(_client_port(f2)).try_cast("int").alias("client_port"),
-        _blank_to_null(_f(4)).try_cast("double").alias("request_seconds"),
-        _blank_to_null(_f(5)).try_cast("double").alias("backend_seconds"),
-        _blank_to_null(_f(6)).try_cast("double").alias("response_seconds"),
-        _blank_to_null(_f(7)).try_cast("int").alias("elb_status"),
-        _blank_to_null(_f(8)).try_cast("int").alias("backend_status"),
-        _blank_to_null(_f(9)).try_cast("bigint").alias("received_bytes"),
-        _blank_to_null(_f(10)).try_cast("bigint").alias("sent_bytes"),
-        _blank_to_null(F.regexp_replace(_f(11), '^"', "")).alias("method"),
-        _blank_to_null(_f(12)).alias("url"),
-        _blank_to_null(F.regexp_replace(_f(13), '"$', "")).alias("protocol"),
-        (n >= MIN_REQUEST_FIELDS).alias("accepted"),
-        F.col("value").alias("line"),
+        _blank_to_null(field(4)).try_cast("double").alias("request_seconds"),
+        _blank_to_null(field(5)).try_cast("double").alias("backend_seconds"),
+        _blank_to_null(field(6)).try_cast("double").alias("response_seconds"),
+        _blank_to_null(field(7)).try_cast("int").alias("elb_status"),
+        _blank_to_null(field(8)).try_cast("int").alias("backend_status"),
+        _blank_to_null(field(9)).try_cast("bigint").alias("received_bytes"),
+        _blank_to_null(field(10)).try_cast("bigint").alias("sent_bytes"),
+        _blank_to_null(F.regexp_replace(field(11), '^"', "")).alias("method"),
+        _blank_to_null(field(12)).alias("url"),
+        _blank_to_null(F.regexp_replace(field(13), '"$', "")).alias("protocol"),
+        accepted.alias("accepted"),
+        F.when(~accepted, F.col("value")).alias("line"),
     )
 
 
@@ -240,7 +244,7 @@ def endpoint_latency_percentiles(lines: DataFrame, accuracy: int = 10000) -> Dat
 def parse_access_log_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the log in one pass into accepted request records and a quarantine of short
     lines (both written), and return the accepted records."""
-    out = output_dir or output_path(spark, "access_log", "parsed")
+    out = output_dir or fresh_path(spark, "access_log", "parsed")
     parsed = parse_lines(load_access_log(spark, data_dir))
     accepted, _ = write_split(parsed, "accepted", out)
     return accepted.select(*PARSED_COLUMNS)

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from millrace.functions.text import field_at
 from millrace.operators.relational import value_counts
 from millrace.operators.sketches import approx_distinct
-from millrace.session import output_path
+from millrace.session import fresh_path
 from millrace.sources.files import read_table
 from millrace.sources.sinks import write_split
 
-_INT = r"^-?[0-9]+$"
+_INT = r"^-?[0-9]+\z"
+# Seconds that a timestamp can hold.
+_LAST_SECOND = 9_223_372_036_854
 
 
 def load_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +43,11 @@ def movie_rating_counts(lines: DataFrame) -> DataFrame:
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Typed rating records for every line plus ``accepted`` and the line text.
+    """Typed rating records for every line plus ``accepted`` and the text of lines not accepted.
 
     A line is accepted when it has at least four tab-separated fields, fields 0, 1 and 3
-    are decimal integers and field 2 is an integer; extra fields are ignored.
+    are decimal integers, field 2 is an integer and field 3 a time that a timestamp can
+    hold; extra fields are ignored.
     """
     fields = F.split(F.col("value"), "\t")
     user, movie, rating, seconds = (F.get(fields, i) for i in range(4))
@@ -52,6 +55,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     movie_id = F.when(movie.rlike(_INT), movie.try_cast("bigint"))
     rating_v = F.when(rating.rlike(_INT), rating.try_cast("int"))
     secs = F.when(seconds.rlike(_INT), seconds.try_cast("bigint"))
+    secs = F.when(secs.between(-_LAST_SECOND, _LAST_SECOND), secs)
     ok = (F.size(fields) >= 4) & user_id.isNotNull() & movie_id.isNotNull() & rating_v.isNotNull() & secs.isNotNull()
     return lines.select(
         user_id.alias("user_id"),
@@ -59,7 +63,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         rating_v.alias("rating"),
         F.timestamp_seconds(secs).alias("rated_at"),
         F.coalesce(ok, F.lit(False)).alias("accepted"),
-        F.col("value").alias("line"),
+        F.when(~F.coalesce(ok, F.lit(False)), F.col("value")).alias("line"),
     )
 
 
@@ -94,7 +98,7 @@ def movie_rating_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_rating_records_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the export in one pass into accepted records and a quarantine of invalid
     lines with their text (both written); return the accepted records."""
-    out = output_dir or output_path(spark, "ratings", "parsed")
+    out = output_dir or fresh_path(spark, "ratings", "parsed")
     parsed = parse_rating_lines(load_rating_lines(spark, data_dir))
     accepted, _ = write_split(parsed, "accepted", out)
     return accepted.select("user_id", "movie_id", "rating", "rated_at")

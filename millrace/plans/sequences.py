@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.sequences import collapse_runs, shortest_cover, shortest_cover_text
-from millrace.sources.files import read_table, spread
+from millrace.sources.files import read_table
 
 RUN_LENGTH = 3
 
@@ -41,7 +41,7 @@ def shortest_covering_substring_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def collapse_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned_documents(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return cleaned_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def shortest_cover_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
