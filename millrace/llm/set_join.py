@@ -149,7 +149,8 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     forest = Forest()
     lists: dict[int, dict[int, list[int]]] = {}  # shingle -> position -> sets
     same: dict[bytes, int] = {}
-    similar: dict[int, dict[int, float]] = {}
+    similar = np.zeros((len(sets), len(sets)), dtype=np.float32)  # 0: not computed
+    partners = np.zeros(len(sets), dtype=np.int64)
     present = np.zeros(len(values), dtype=bool)
     for x in np.argsort(sizes, kind="stable").tolist():
         size = int(sizes[x])
@@ -168,25 +169,23 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
             for position, members in lists.get(shingle, {}).items():
                 if position <= other_reach:
                     candidates.update(dict.fromkeys(members))
-        known: dict[int, float] = {}
         close, away = None, 0.0
         present[ranked[x]] = True
         # Sets with many similar ones first: they settle the others.
-        for y in sorted(candidates, key=lambda y: -len(similar[y])):
+        for y in sorted(candidates, key=lambda y: -partners[y]):
             if 100 * sizes[y] < percent * size or forest.find(x) == forest.find(y):
                 continue
-            if close is not None and 1 - similar[close].get(y, 1.0) - away > 1 - percent / 100 + 1e-9:
+            if close is not None and similar[close, y] and 1 - similar[close, y] - away > 1 - percent / 100 + 1e-6:
                 continue
             common = int(present[ranked[y]].sum())
             union = size + int(sizes[y]) - common
-            known[y] = common / union
-            similar[y][x] = common / union
+            similar[x, y] = similar[y, x] = common / union
             if 100 * common >= percent * union:
                 forest.link(x, y)
+                partners[[x, y]] += 1
                 if close is None or 1 - common / union < away:
                     close, away = y, 1 - common / union
         present[ranked[x]] = False
-        similar[x] = known
         for position, shingle in enumerate(prefix):
             lists.setdefault(shingle, {}).setdefault(position, []).append(x)
     return np.array([forest.find(x) for x in range(len(sets))])
@@ -222,7 +221,7 @@ def _join_families(width: int, percent: int):
 
 
 def similar_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80, family_docs: int = 4000
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80, family_docs: int = 1500
 ) -> DataFrame:
     """``id, component`` of every document that links with another one.
 
