@@ -37,7 +37,7 @@ class Hashing:
     tables: int = 4
     directions: int = 3
     width: float = 1.2
-    share: float = 0.3
+    share: float = 0.4
     part_rows: int = 20_000
     seed: int = 7
 
