@@ -118,7 +118,8 @@ def document_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents as token ids and decode them again."""
     ranks = rank_file()
     docs = _table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", byte_bpe.encode(spark, F.col("text"), ranks).alias("ids"))
+    # The generator keeps the optimizer from encoding again for the decoder.
+    encoded = docs.select(F.inline(F.array(F.struct("doc_id", byte_bpe.encode(spark, F.col("text"), ranks).alias("ids")))))
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
