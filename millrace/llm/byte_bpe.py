@@ -102,25 +102,37 @@ class ByteBpe:
         self.starts = self.sizes = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.int32)
 
-    def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each piece."""
-        out: list[np.ndarray | None] = [None] * len(pieces)
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces in one array, and the number of tokens of each piece."""
+        whole: list[tuple[int, int]] = []
         by_size: dict[int, list[int]] = {}
         for i, piece in enumerate(pieces):
-            whole = self.ranks.get(piece)
-            if whole is not None:
-                out[i] = np.array([whole], dtype=np.int32)
+            rank = self.ranks.get(piece)
+            if rank is not None:
+                whole.append((i, rank))
             else:
                 by_size.setdefault(len(piece), []).append(i)
+        # Finished rows of one width, as piece numbers and a matrix of their ids.
+        finished = []
+        if whole:
+            rows, ids = np.array(whole, dtype=np.int64).T
+            finished.append((rows, ids.astype(np.int32)[:, None]))
         for size, members in by_size.items():
             step = max(1, (1 << 20) // size)
             for k in range(0, len(members), step):
                 part = members[k:k + step]
                 data = np.frombuffer(b"".join([pieces[i] for i in part]), dtype=np.uint8)
-                self._merge_rows(self.byte_ids[data].reshape(len(part), size), np.array(part), out)
-        return out
-
-    def _merge_rows(self, ids: np.ndarray, rows: np.ndarray, out: list) -> None:
+                self._merge_rows(self.byte_ids[data].reshape(len(part), size), np.array(part), finished)
+        sizes = np.zeros(len(pieces), dtype=np.int64)
+        for rows, ids in finished:
+            sizes[rows] = ids.shape[1]
+        starts = np.cumsum(sizes) - sizes
+        out = np.empty(int(sizes.sum()), dtype=np.int32)
+        for rows, ids in finished:
+            out[starts[rows][:, None] + np.arange(ids.shape[1])] = ids
+        return out, sizes
+
+    def _merge_rows(self, ids: np.ndarray, rows: np.ndarray, finished: list) -> None:
         ranks = self.pairs.rank(ids[:, :-1], ids[:, 1:])
         while len(rows):
             at = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(rows), dtype=np.int64)
@@ -128,8 +140,7 @@ class ByteBpe:
             best = ranks[every, at] if ranks.shape[1] else np.full(len(rows), NO_RANK)
             done = best == NO_RANK
             if done.any():
-                for row, tokens in zip(rows[done].tolist(), ids[done]):
-                    out[row] = tokens
+                finished.append((rows[done], ids[done]))
                 going = ~done
                 ids, ranks, rows, at, best = ids[going], ranks[going], rows[going], at[going], best[going]
                 every = np.arange(len(rows))
@@ -151,15 +162,14 @@ class ByteBpe:
         """Encode the pieces not met before and remember them."""
         if len(self.codes) > CACHED_PIECES:
             self._forget()
-        new = list(set(pieces) - self.codes.keys())
+        new = [piece for piece in set(pieces) if piece not in self.codes]
         if not new:
             return
-        merged = self.merge([p.encode("utf-8") for p in new])
-        sizes = np.array([len(m) for m in merged], dtype=np.int64)
+        merged, sizes = self.merge([p.encode("utf-8") for p in new])
         self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, *merged])
+        self.ids = np.concatenate([self.ids, merged])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and the number of tokens of each text."""
@@ -200,7 +210,7 @@ def encode(spark: SparkSession, text: Column, rank_file: bytes, pattern: str = S
     def run(texts: pa.Array) -> pa.Array:
         codec = _codec(shared.value, pattern)
         parts = []
-        for a, b in slices_by_bytes(texts, 1 << 19):
+        for a, b in slices_by_bytes(texts, 1 << 20):
             ids, sizes = codec.encode(texts.slice(a, b - a).to_pylist())
             parts.append(pa.ListArray.from_arrays(pa.array(offsets_of(sizes)), pa.array(ids)))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
