@@ -515,6 +515,36 @@ def sale_lines_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_lines_preview(sale_lines(load_invoices(spark, data_dir)))
 
 
+def unit_item_totals_by_month(production: DataFrame, lines: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Per (unit, item, month of production): produced, QA-discarded and complained totals.
+
+    A batch logged in two months is charged in full to each.  The month is NULL where
+    ``produced_on`` is no real date.
+    """
+    day = F.col("produced_on")
+    real = day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(day, "yyyy-MM-dd").isNotNull()
+    dated = production.withColumn("month", F.when(real, F.substring(day, 1, 7)))
+    unpacked = explode_paired_counts(
+        dated, "items_produced", "items_discarded", keep=["production_unit_id", "batch_id", "month"], positions=DISCARD_POSITIONS
+    )
+    per_batch = unpacked.groupBy("production_unit_id", "batch_id", "items", "month").agg(
+        F.sum("produced_count").alias("produced"), F.sum("discarded_count").alias("discarded")
+    )
+    complained = batch_complaint_quantities(lines, complaints).withColumnRenamed("defective_item", "items")
+    totals = per_batch.join(complained, ["batch_id", "items"], "left").groupBy("production_unit_id", "items", "month").agg(
+        F.sum("produced").cast("bigint").alias("produced_total"),
+        F.sum("discarded").cast("bigint").alias("discarded_by_qa"),
+        F.coalesce(F.sum("complaints_count"), F.lit(0)).cast("bigint").alias("complaints_by_cust"),
+    )
+    return totals.withColumn("discarded_total", F.col("discarded_by_qa") + F.col("complaints_by_cust"))
+
+
+def unit_item_totals_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defect trends: totals per unit, item and month."""
+    production = read_table(spark, data_dir, "dated_production_logs")
+    return unit_item_totals_by_month(production, sale_lines(load_invoices(spark, data_dir)), load_complaints(spark, data_dir))
+
+
 __all__ = [
     "ITEMS",
     "batch_complaint_quantities",

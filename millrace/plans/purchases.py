@@ -9,12 +9,15 @@ skew-join handling splits if a join is planned as a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import concat_text, relabel
+from millrace.operators.records import select_exprs
 from millrace.operators.relational import top_n
-from millrace.sources.files import read_table
+from millrace.sources.files import read_table, sql_over_views
 
 # Fixed display label of the founding customer, and the suffix appended to addresses.
 FOUNDING_CUSTOMER = {"C1": "Founding Customer"}
@@ -136,3 +139,26 @@ def genre_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_shoppers_by_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_shoppers_by_spend(load(spark, data_dir, "shoppers"), load(spark, data_dir, "book_purchases"))
+
+
+# Statements run in order; each result is a table for the later ones.
+GENRES_BY_CITY_SCRIPT = {
+    "city_purchases": """
+        SELECT s.city, b.genre, p.price FROM book_purchases p
+        JOIN shoppers s ON p.customer_id = s.cust_id JOIN books b ON p.book_isbn = b.isbn""",
+    "genre_sales": "SELECT city, genre, count(*) AS purchases, sum(price) AS spend FROM city_purchases GROUP BY city, genre",
+    "placed_genres": """
+        SELECT *, sum(purchases) OVER (PARTITION BY city) AS of_city,
+            rank() OVER (PARTITION BY city ORDER BY purchases DESC) AS place FROM genre_sales""",
+}
+GENRES_BY_CITY_COLUMNS = (
+    "city", "genre", "purchases", "spend", "round(100D * purchases / of_city, 2) AS city_percent", "place",
+)
+
+
+def favourite_genres_by_city_job(spark: SparkSession, data_dir: str, columns: Sequence[str] = GENRES_BY_CITY_COLUMNS) -> DataFrame:
+    """Which genres each city's shoppers buy most, as a SQL script; ``columns`` are SQL expressions over its result."""
+    tables = {name: load(spark, data_dir, name) for name in ("shoppers", "books", "book_purchases")}
+    for name, statement in GENRES_BY_CITY_SCRIPT.items():
+        tables[name] = sql_over_views(spark, statement, **tables)
+    return select_exprs(tables["placed_genres"], columns)

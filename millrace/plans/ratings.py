@@ -102,3 +102,15 @@ def parse_rating_records_job(spark: SparkSession, data_dir: str, output_dir: str
     parsed = parse_rating_lines(load_rating_lines(spark, data_dir))
     accepted, _ = write_split(parsed, "accepted", out)
     return accepted.select("user_id", "movie_id", "rating", "rated_at")
+
+
+def rating_histogram_by_movie_year(lines: DataFrame) -> DataFrame:
+    """Valid records per movie, UTC year of rating and rating."""
+    year = F.year(F.to_utc_timestamp("rated_at", F.current_timezone()))
+    return parse_rating_records(lines).groupBy("movie_id", year.alias("rated_year"), "rating").count()
+
+
+def rating_histogram_by_movie_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How opinions of each movie change over the years, from the archived and the current export."""
+    archived = read_table(spark, data_dir, "rating_archive")
+    return rating_histogram_by_movie_year(archived.unionByName(load_rating_lines(spark, data_dir)))

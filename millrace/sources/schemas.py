@@ -20,6 +20,11 @@ SCHEMAS: dict[str, str] = {
     "production_logs": (
         "production_unit_id string, batch_id string, items_produced string, items_discarded string"
     ),
+    "rating_archive": "value string",
+    "order_times": "order_id string, ordered_at string",
+    "dated_production_logs": (
+        "production_unit_id string, batch_id string, items_produced string, items_discarded string, produced_on string"
+    ),
     # Community site.
     "members": "id bigint, name string, age int, num_friends int, user_type string",
     "site_visits": "user_id bigint, visited_on string, time_spent int",
