@@ -5,27 +5,44 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm.language_model import Predictions, Trie, count_nodes, score_documents, words_of
+from millrace.llm.language_model import ORDER, add_levels, grams_of, log10_of, score_documents, words_of
 
 
-def trained(words: list[bytes]) -> Trie:
-    return Trie(*count_nodes(words))
+def brute(teaching: list[bytes], text: bytes) -> float:
+    """Code length of a text, byte by byte, from dictionaries of all contexts."""
+    seen: dict[bytes, Counter] = {}
+    for t in teaching:
+        t = b"\xff" * ORDER + t + b"\xff"
+        for i in range(ORDER, len(t)):
+            for k in range(ORDER + 1):
+                seen.setdefault(t[i - k:i], Counter())[t[i]] += 1
+    result, text = 0.0, b"\xff" * ORDER + text + b"\xff"
+    for i in range(ORDER, len(text)):
+        excluded: set[int] = set()
+        for k in range(ORDER, -1, -1):
+            after = {s: n for s, n in seen.get(text[i - k:i], {}).items() if s not in excluded}
+            whole = sum(after.values()) + len(after)
+            if text[i] in after:
+                result += math.log10(after[text[i]] / whole)
+                break
+            if after:
+                result += math.log10(len(after) / whole)
+            excluded |= after.keys()
+        else:
+            result -= math.log10(256 - len(excluded))
+    return result
 
 
 def test_probabilities_of_all_bytes_add_up_to_one():
-    trie = trained([b"the", b"then", b"thesis", b"other", b"a", b"\n", b"thesistation"])
-    for start in (b"", b"t", b"th", b"the", b"thesis", b"xyz", b"thesistat"):
-        total = 0.0
-        for symbol in range(1, 256):
-            word = start + bytes([symbol]) if symbol != 32 else start
-            if symbol == 10 and start:  # the end of a text stands alone, so here it is a byte like any other
-                word = start + b"\n"
-            seen = Predictions([word if word or symbol != 32 else b""])
-            total += 10 ** trie.log10(seen)[len(start)]
-        assert total == pytest.approx(1.0, abs=1e-9), start
+    grams, _ = grams_of([b"the then thesis", b"other a\n", b"", b"thesistation"])
+    levels = add_levels([], grams, np.ones(len(grams)), ORDER + 1)
+    for before in (b"\xff" * 5, b"\xff\xff\xffth", b"n the", b"hesis", b"vwxyz", b"sta t"):
+        context = np.uint64(int.from_bytes(before, "big") << 8)
+        assert (10 ** log10_of(levels, context + np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1.0, abs=1e-9), before
 
 
 def test_scores_and_counts(spark):
@@ -39,19 +56,20 @@ def test_scores_and_counts(spark):
     tokens = {i: words_of(t) + [b"\n"] for i, t in texts.items()}
     counts = Counter(w for i, ws in tokens.items() if i not in held for w in ws)
     n, v = sum(counts.values()), len(counts)
-    for frequent in (1 << 19, 4):  # all words looked up in place, or most of them by a join
-        rows = {r.doc_id: r for r in score_documents(docs, teaches, frequent_words=frequent).collect()}
+    data = {i: (t or "").encode() for i, t in texts.items()}
+    for frequent in (1 << 19, 4):  # all words and grams looked up in place, or most of them by a join
+        rows = {r.doc_id: r for r in score_documents(docs, teaches, frequent_words=frequent, frequent_grams=frequent).collect()}
         assert set(rows) == set(texts)
         for i, words in tokens.items():
             r = rows[i]
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), n)
             assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in words))
-            assert r.score < 0
+            assert r.score == pytest.approx(brute([t for j, t in data.items() if j not in held], data[i]))
         assert rows[7].score / rows[7].n_tokens > rows[6].score / rows[6].n_tokens
 
 
 def test_no_teaching_documents(spark):
     docs = spark.createDataFrame([(1, "ab"), (2, None)], "doc_id long, text string")
     rows = {r.doc_id: r for r in score_documents(docs, F.lit(False)).collect()}
-    assert rows[1].score == pytest.approx(-4 * math.log10(255)) and rows[2].base_score == 0.0
+    assert rows[1].score == pytest.approx(-3 * math.log10(256)) and rows[2].base_score == 0.0
     assert score_documents(docs.limit(0), F.lit(True)).count() == 0
