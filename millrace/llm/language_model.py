@@ -254,7 +254,7 @@ def word_counts(docs: DataFrame, text_col: str, teaches_col: str) -> DataFrame:
 
 def score_documents(
     docs: DataFrame, teaches: Column, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 1 << 19,
-    frequent_grams: int = 1 << 20,
+    frequent_grams: int = 1 << 21,
 ) -> DataFrame:
     """Score every document with a model learned from those for which ``teaches`` is true.
 

@@ -73,3 +73,14 @@ def test_no_teaching_documents(spark):
     rows = {r.doc_id: r for r in score_documents(docs, F.lit(False)).collect()}
     assert rows[1].score == pytest.approx(-3 * math.log10(256)) and rows[2].base_score == 0.0
     assert score_documents(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    rng = np.random.default_rng(3)
+    letters = lambda n: bytes(rng.choice(np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8), n)).decode()
+    rare = letters(200)
+    corpus = [" ".join(letters(9) for _ in range(5000)) for _ in range(60)]
+    docs = spark.createDataFrame([*enumerate([*corpus, rare]), (100, rare[:-1])], "doc_id long, text string")
+    row = score_documents(docs, F.col("doc_id") < 100).where("doc_id = 100").first()
+    # Most contexts of the passage were seen once, with one next byte: half of the probability is its.
+    assert row.score / 200 > -0.6
