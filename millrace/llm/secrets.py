@@ -163,10 +163,12 @@ def learn_formats(docs: DataFrame, text_col: str = "text", examples_per_kind: in
                 names=["kind", "value"],
             )
 
-    bucket = F.pmod(F.xxhash64("value"), F.lit(examples_per_kind))
+    # The lowest hash, not the lowest value: the sample must not lean to one format as values grow in number.
+    order = F.xxhash64("value")
+    bucket = F.pmod(order, F.lit(examples_per_kind))
     rows = (
         docs.select(F.col(text_col).alias("text")).mapInArrow(values, "kind string, value string")
-        .groupBy("kind", bucket.alias("bucket")).agg(F.min("value").alias("value")).collect()
+        .groupBy("kind", bucket.alias("bucket")).agg(F.min_by("value", order).alias("value")).collect()
     )
     kinds: dict[str, list[str]] = {}
     for row in rows:

@@ -54,6 +54,18 @@ def test_learned_format_and_redaction(spark):
     assert cleaned == {0: "see [SECRET] there", 1: texts[1], 2: None, 3: ""}
 
 
+def test_formats_do_not_depend_on_the_number_of_values(spark):
+    rng = random.Random(7)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    # made-up credentials of two formats, the second one later in the alphabet
+    values = [digits(20) if i % 2 else f"zk-{digits(20)}" for i in range(40_000)]
+    for n in (400, 40_000):
+        docs = spark.createDataFrame([(i, f"token={v}", "x") for i, v in enumerate(values[:n])], SCHEMA)
+        learned = learn_formats(docs)["assign"]
+        accepted = [learned.bits_per_character(f"zk-{digits(20)}") <= learned.worst + 1e-9 for _ in range(50)]
+        assert sum(accepted) >= 45, n
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert learn_formats(docs) == {}
