@@ -166,13 +166,15 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 # Very long texts go in pieces that overlap by a string but for one byte.
                 pieces = [(i, k, t[k:k + 8 * _CHUNK + length - 1]) for i, t in enumerate(own)
                           for k in range(0, len(t) - length + 1, 8 * _CHUNK)]
-                owner, low, high, anchor, key, around = stretches([p[2] for p in pieces], length)
-                doc = np.array([p[0] for p in pieces], dtype=np.int64)[owner]
-                shift = np.array([p[1] for p in pieces], dtype=np.int64)[owner]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (key.view(np.int64), around.view(np.int64), ids[a + doc], low + shift, high + shift, anchor + shift)],
-                    names=["key", "around", "id", "low", "high", "anchor"],
-                )
+                # A text in pieces is alone here; each piece goes by itself, so that places fit their bits.
+                for some in [[p] for p in pieces] if len(own) == 1 else [pieces]:
+                    owner, low, high, anchor, key, around = stretches([p[2] for p in some], length)
+                    doc = np.array([p[0] for p in some], dtype=np.int64)[owner]
+                    shift = np.array([p[1] for p in some], dtype=np.int64)[owner]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c) for c in (key.view(np.int64), around.view(np.int64), ids[a + doc], low + shift, high + shift, anchor + shift)],
+                        names=["key", "around", "id", "low", "high", "anchor"],
+                    )
 
     every = materialize(
         texts.where(F.octet_length("text") >= length).mapInArrow(cut, "key long, around long, id long, low long, high long, anchor long"),

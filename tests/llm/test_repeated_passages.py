@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+
 from millrace.llm.repeated_passages import remove_repeated
 from millrace.llm.suffix_array import suffix_array
 
@@ -47,3 +49,11 @@ def test_removal(spark):
     got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeated(docs, length=128).collect()}
     assert {i for i in want if got[i] != want[i]} == set()
     assert remove_repeated(docs.limit(0)).count() == 0
+
+
+def test_passage_far_into_a_long_text(spark):
+    rng = np.random.default_rng(2)
+    letters = lambda n: (rng.integers(97, 123, n, dtype=np.uint8)).tobytes().decode()
+    passage = letters(3000)
+    docs = spark.createDataFrame([(1, letters(17 << 20) + "." + passage + "."), (2, "-" + passage + "-")], "doc_id long, text string")
+    assert {r.doc_id: (r.n_removed, r.n_spans) for r in remove_repeated(docs).collect()} == {1: (3000, 1), 2: (3000, 1)}
