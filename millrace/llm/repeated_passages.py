@@ -9,6 +9,8 @@ Stretches of strings that are equal as a whole are settled by counting them.  Wh
 has different surroundings, a suffix array over these finds the strings that repeat: copies
 are aligned at their anchor, so it is built over blocks of 16 bytes, and the bytes beyond whole
 blocks are compared for each start.  Positions and surroundings are matched by 64-bit hashes.
+An anchor with very many different surroundings would not fit into one task; there the hashes of
+all strings are counted instead.
 """
 
 from __future__ import annotations
@@ -145,7 +147,7 @@ def _runs(repeated: np.ndarray) -> list[int]:
     return edges.tolist()
 
 
-def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
+def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, most_surroundings: int = 5000) -> DataFrame:
     """Every document without the strings of ``length`` bytes that occur more than once.
 
     Returns ``<id_col>, n_bytes, kept, n_removed, n_spans``: the size of the UTF-8 text, the
@@ -153,6 +155,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     when its bytes also start anywhere else, in the same document or another; copies may
     overlap, and all are judged on the whole input.  ``length`` is at least 128.  A null text
     counts as empty.  Ids are unique.
+
+    Up to ``most_surroundings`` different surroundings of an anchor are compared in one task.
     """
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8").alias("text")
@@ -184,12 +188,17 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     anchors = materialize(every.groupBy("key").count().where("count > 1").select("key"), "repeated_anchors")
     rows = materialize(every.join(anchors, "key"), "candidate_stretches")
     different = rows.groupBy("key", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "low", "high", "anchor")).alias("one"))
-    shared = different.groupBy("key").count().where("count > 1").select("key")
-    asked = (
-        different.join(shared, "key").groupBy("one.id")
-        .agg(F.collect_list(F.struct("key", "around", "one.low", "one.high", "one.anchor")).alias("parts"))
+    shared = materialize(
+        different.groupBy("key").count().where("count > 1").select("key", (F.col("count") > most_surroundings).alias("many")), "shared_anchors"
     )
 
+    def around_anchors(anchors: DataFrame) -> DataFrame:
+        asked = (
+            different.join(anchors.select("key"), "key").groupBy("one.id")
+            .agg(F.collect_list(F.struct("key", "around", "one.low", "one.high", "one.anchor")).alias("parts"))
+        )
+        return texts.join(asked, "id").select("text", "parts").mapInArrow(surroundings, "key long, around long, data binary, place long")
+
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, parts in zip(batch.column(0), batch.column(1)):
@@ -222,10 +231,33 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if held:
             yield results()
 
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices_by_bytes(batch.column(2), _CHUNK):
+                parts = batch.column(2).slice(a, b - a).to_pylist()
+                sizes = np.array([len(p) for p in parts], dtype=np.int64)
+                starts = sizes - length + 1
+                at = ragged_positions(np.cumsum(sizes) - sizes, starts)
+                string = _Hashes(np.frombuffer(b"".join(parts), dtype=np.uint8)).of(at, at + length)
+                part = pa.array(np.repeat(np.arange(a, b), starts))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(part), batch.column(1).take(part),
+                    pa.array(ragged_positions(np.zeros(len(parts), dtype=np.int64), starts)), pa.array(string.view(np.int64)),
+                ], names=["key", "around", "start", "string"])
+
     partly = (
-        texts.join(asked, "id").select("text", "parts").mapInArrow(surroundings, "key long, around long, data binary, place long")
-        .repartition("key").sortWithinPartitions("key").mapInArrow(compare, "key long, around long, runs array<long>")
+        around_anchors(shared.where("not many")).repartition("key").sortWithinPartitions("key")
+        .mapInArrow(compare, "key long, around long, runs array<long>")
     )
+    if not shared.where("many").isEmpty():
+        each = materialize(
+            around_anchors(shared.where("many")).mapInArrow(strings, "key long, around long, start long, string long"), "strings"
+        )
+        repeated = each.groupBy("key", "string").count().where("count > 1").select("key", "string")
+        partly = partly.union(
+            each.join(repeated, ["key", "string"]).groupBy("key", "around")
+            .agg(F.flatten(F.collect_list(F.array("start", "start"))).alias("runs"))
+        )
     whole = different.where("n > 1").select("key", "around", F.lit(None).cast("array<long>").alias("runs"))
     # A stretch that occurs twice as a whole repeats from its first start to its last.
     # Written before the join, so that a stretch with very many copies can be split over tasks there.
