@@ -147,7 +147,7 @@ def _runs(repeated: np.ndarray) -> list[int]:
     return edges.tolist()
 
 
-def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, most_surroundings: int = 5000) -> DataFrame:
+def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, most_surroundings: int = 1000) -> DataFrame:
     """Every document without the strings of ``length`` bytes that occur more than once.
 
     Returns ``<id_col>, n_bytes, kept, n_removed, n_spans``: the size of the UTF-8 text, the
