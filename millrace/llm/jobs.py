@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import byte_bpe, decontamination, language_id, language_model, neighbours, quality
-from millrace.llm import repeated_passages, secrets, set_join, warc
+from millrace.llm import byte_bpe, decontamination, exact_copies, language_id, language_model, neighbours, quality
+from millrace.llm import ranked_search, repeated_passages, secrets, set_join, warc
 from millrace.session import fresh_path
 from millrace.sources.files import table_path
 from millrace.sources.sinks import materialize
@@ -131,3 +131,13 @@ def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def benchmark_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for the text of each benchmark item."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def exact_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equal documents, and the one of each that stays."""
+    return exact_copies.exact_copies(_table(spark, data_dir, "documents"))
