@@ -22,25 +22,20 @@ from pyspark.sql import functions as F
 from millrace.functions.text import ColumnOrName, _col
 
 # One entry of an item-count map: a double- or single-quoted name, a colon, an integer.
-_ENTRY = r"""(?:"([^"]*)"|'([^']*)')\s*:\s*(-?\d+)"""
+# The look-arounds let one group hold the name in either quote style.
+_ENTRY = r"""["']((?<=")[^"]*(?=")|(?<=')[^']*(?='))["']\s*:\s*(-?\d+)"""
 _ENTRY_SHAPE = r"""(?:"[^"]*"|'[^']*')\s*:\s*-?\d+"""
 # A whole map: braces around zero or more comma-separated entries, any spacing.
 COUNT_MAP_PATTERN = r"^\s*\{\s*(?:" + _ENTRY_SHAPE + r"\s*(?:,\s*" + _ENTRY_SHAPE + r"\s*)*)?\}\s*$"
 
 
-
-
-# The name of each entry (the quoted text right before a colon), in either quote style.
-_NAME = r"""(?<=")[^"]*(?="\s*:)|(?<=')[^']*(?='\s*:)"""
-
-
 def _names(x: Column) -> Column:
-    return F.regexp_extract_all(x, F.lit(_NAME), 0)
+    return F.regexp_extract_all(x, F.lit(_ENTRY), 1)
 
 
 def _counts(x: Column) -> Column:
     # Element-wise try_cast: a count beyond the int range becomes NULL.
-    return F.regexp_extract_all(x, F.lit(_ENTRY), 3).try_cast("array<int>")
+    return F.regexp_extract_all(x, F.lit(_ENTRY), 2).try_cast("array<int>")
 
 
 def counts_valid(c: ColumnOrName) -> Column:

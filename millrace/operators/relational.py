@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import percent
@@ -31,6 +31,19 @@ def distinct_count(df: DataFrame, cols: Sequence[str] | None = None, name: str =
     return picked.distinct().agg(F.count(F.lit(1)).alias(name))
 
 
+def with_total(grouped: DataFrame, measure: str, keys: Sequence[str] = (), name: str = "total") -> DataFrame:
+    """Add the sum of ``measure`` over all rows, or over the rows with equal ``keys``, to each row.
+
+    The sums are an aggregate of their own, so the rows are never gathered in one task as a
+    window without a key would do.
+    """
+    if not keys:
+        return grouped.withColumn(name, grouped.agg(F.sum(measure)).scalar())
+    totals = grouped.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.sum(measure).alias(name))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return grouped.join(totals, same).drop(*[f"_{k}" for k in keys])
+
+
 def share_of_total(
     df: DataFrame,
     key: Column,
@@ -43,16 +56,13 @@ def share_of_total(
     """Count per key, and that count as a percentage of *all* rows (per ``partition_by`` group).
 
     Rows failing ``where`` (or with a NULL key) are counted in the total but get no row of
-    their own, so shares can sum to less than 100.  The data is aggregated first; the
-    total is then a window over the small grouped table, so the input is scanned once.
+    their own, so shares can sum to less than 100.  The total is taken from the counts.
     """
     k = key if where is None else F.when(where, key)
     grouped = df.groupBy(*partition_by, k.alias(key_name)).agg(F.count(F.lit(1)).alias(count))
-    w = Window.partitionBy(*partition_by)
-    total = F.sum(count).over(w)
-    return grouped.select(
-        *partition_by, key_name, count, percent(F.col(count), total).alias(share), F.isnull(key_name).alias("_null_key")
-    ).where(~F.col("_null_key")).drop("_null_key")
+    return with_total(grouped, count, partition_by, "_total").where(F.col(key_name).isNotNull()).select(
+        *partition_by, key_name, count, percent(F.col(count), F.col("_total")).alias(share)
+    )
 
 
 def grouped_sums(df: DataFrame, keys: Sequence[str | Column], measures: Mapping[str, str | Column]) -> DataFrame:

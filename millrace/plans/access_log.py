@@ -8,11 +8,11 @@ locally before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import field_at, percent, stem, url_resource
-from millrace.operators.relational import share_of_total, top_n
+from millrace.operators.relational import share_of_total, top_n, with_total
 from millrace.operators.sequences import shortest_cover
 from millrace.operators.sketches import approx_distinct
 from millrace.session import fresh_path
@@ -155,8 +155,7 @@ def http_method_counts(lines: DataFrame) -> DataFrame:
     stripped = F.regexp_replace(_f(11), '^"', "")
     verb = F.when(stripped != "-", stripped)  # NULL when absent or '-'; an empty verb stays ''
     grouped = lines.groupBy(verb.alias("verb")).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
-    return grouped.select("verb", "count", percent(F.col("count"), total).alias("percentage"))
+    return with_total(grouped, "count").select("verb", "count", percent("count", "total").alias("percentage"))
 
 
 def approx_distinct_clients_per_resource(lines: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -21,13 +21,13 @@ a single CSV file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.maps import count_entries, count_map, counts_valid
 from millrace.functions.text import percent, prefix
 from millrace.operators.explode import DISCARD_POSITIONS, explode_counts, explode_paired_counts
-from millrace.operators.relational import pivot_sums, top_n
+from millrace.operators.relational import pivot_sums, top_n, with_total
 from millrace.operators.sketches import approx_distinct
 from millrace.session import output_path
 from millrace.sources.files import read_table
@@ -300,8 +300,7 @@ def top_defective_units(totals: DataFrame, n: int = 10) -> DataFrame:
 def complaint_share_by_item(complaints: DataFrame) -> DataFrame:
     """Per complained-about item text (NULL included): complaints and their share of all complaints."""
     grouped = complaints.groupBy("defective_item").agg(F.count(F.lit(1)).alias("complaints"))
-    total = F.sum("complaints").over(Window.partitionBy())
-    return grouped.select("defective_item", "complaints", percent(F.col("complaints"), total).alias("percentage"))
+    return with_total(grouped, "complaints").select("defective_item", "complaints", percent("complaints", "total").alias("percentage"))
 
 
 def unmatched_complaints(lines: DataFrame, complaints: DataFrame) -> DataFrame:

@@ -15,11 +15,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.text import field_at, percent, stem, url_resource
+from millrace.operators.relational import with_total
 from millrace.plans import access_log as logs
 from millrace.plans import factory
 from millrace.plans import orders
@@ -138,8 +139,21 @@ def read_ingested_order_quarantine(spark: SparkSession, output: str) -> DataFram
 # ---------------------------------------------------------------- maintained aggregates
 
 
-def _overwrite_result(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _write_result(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a new copy of the result beside the last one, then name it as complete."""
+    df.write.mode("overwrite").parquet(f"{path}/copy={batch_id % 2}")
+    newest = df.sparkSession.range(batch_id, batch_id + 1, numPartitions=1).withColumnRenamed("id", "batch")
+    newest.write.mode("overwrite").parquet(f"{path}/complete/{batch_id}")
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete copy of a maintained result.
+
+    The copy being written is another one, so a reader never finds the table empty or in
+    part, also after a crash.  A copy is written over by the batch after the next.
+    """
+    newest = spark.read.schema("batch bigint").parquet(f"{path}/complete/*").agg(F.max("batch")).first()[0]
+    return spark.read.parquet(f"{path}/copy={newest % 2}")
 
 
 def endpoint_share_maintained(spark: SparkSession, source: str, result: str, checkpoint: str, available_now: bool = True):
@@ -155,11 +169,12 @@ def endpoint_share_maintained(spark: SparkSession, source: str, result: str, che
     )
 
     def each_batch(state: DataFrame, batch_id: int) -> None:
-        total = F.sum("count").over(Window.partitionBy())
-        table = state.select(
-            "resource", stem("resource").alias("method"), "count", percent(F.col("count"), total).alias("percentage")
-        ).where(F.col("resource").isNotNull())
-        _overwrite_result(table, result)
+        state = state.persist()  # read twice: for the counts and for their total
+        table = with_total(state, "count").where(F.col("resource").isNotNull()).select(
+            "resource", stem("resource").alias("method"), "count", percent("count", "total").alias("percentage")
+        )
+        _write_result(table, result, batch_id)
+        state.unpersist()
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint, available_now)
 
@@ -170,7 +185,7 @@ def rating_histogram_maintained(spark: SparkSession, source: str, result: str, c
     counts = lines.groupBy(ratings.rating_text().alias("rating")).agg(F.count(F.lit(1)).alias("count"))
 
     def each_batch(state: DataFrame, batch_id: int) -> None:
-        _overwrite_result(state.select("rating", "count"), result)
+        _write_result(state.select("rating", "count"), result, batch_id)
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint, available_now)
 
@@ -214,7 +229,7 @@ def complaints_by_group_maintained(
             "paper_bought",
             "scissor_bought",
         )
-        _overwrite_result(table, result)
+        _write_result(table, result, batch_id)
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint, available_now)
 
@@ -244,13 +259,13 @@ def order_lines_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def endpoint_share_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_path(spark, "streams", "endpoint_share")
     endpoint_share_maintained(spark, _table_glob(data_dir, "access_log"), f"{run}/result", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/result")
+    return read_result(spark, f"{run}/result")
 
 
 def rating_histogram_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_path(spark, "streams", "rating_histogram")
     rating_histogram_maintained(spark, _table_glob(data_dir, "rating_lines"), f"{run}/result", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/result")
+    return read_result(spark, f"{run}/result")
 
 
 def complaints_by_group_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,4 +278,4 @@ def complaints_by_group_stream_job(spark: SparkSession, data_dir: str) -> DataFr
         f"{run}/checkpoint",
         f"{run}/staging",
     )
-    return spark.read.parquet(f"{run}/result")
+    return read_result(spark, f"{run}/result")

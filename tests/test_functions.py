@@ -18,6 +18,8 @@ def test_count_entries_quote_styles_and_spacing(spark):
         ("{'paper':2}", [("paper", 2)]),
         ('{"rock":1,"rock": 6}', [("rock", 1), ("rock", 6)]),
         ("  { \"rock\" :  5 }  ", [("rock", 5)]),
+        ('{"a":1,":b":2}', [("a", 1), (":b", 2)]),
+        ("{':b': 2, \"it's\": 3, ' : ': 4}", [(":b", 2), ("it's", 3), (" : ", 4)]),
         ("{}", []),
         ('{"rock": x5}', None),
         ('{"rock": 2.5}', None),
@@ -39,6 +41,7 @@ def test_counts_valid_and_map_last_wins(spark):
     assert _one(spark, '{"a": z}', counts_valid("s")) is False
     assert _one(spark, None, counts_valid("s")) is None
     assert _one(spark, '{"a": 1, "b": 2, "a": 3}', count_map("s")) == {"a": 3, "b": 2}
+    assert _one(spark, '{"a":1,":b":2}', count_map("s")) == {"a": 1, ":b": 2}
     assert _one(spark, "{}", count_map("s")) == {}
 
 

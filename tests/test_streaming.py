@@ -38,7 +38,7 @@ def test_ingest_and_share_resume_without_loss_or_repeats(spark, data_root, scrat
         sj.endpoint_share_maintained(spark, source, share, share_ck)
         got = sj.read_ingested_requests(spark, out)
         assert rows_of_spark(got) == rows_of_spark(a.parse_access_log(lines))
-        assert rows_of_spark(spark.read.parquet(share)) == rows_of_spark(a.endpoint_share(lines))
+        assert rows_of_spark(sj.read_result(spark, share)) == rows_of_spark(a.endpoint_share(lines))
     quarantine = sj.read_ingested_quarantine(spark, out)
     assert rows_of_spark(quarantine) == rows_of_spark(a.short_lines(lines))
 
@@ -68,4 +68,4 @@ def test_complaints_stream_resumes(spark, data_root, scratch_dir):
     complaints.where(~(F.col("invoice_id") % 2 == 0) | F.col("invoice_id").isNull()).write.parquet(os.path.join(landing, "b"))
     sj.complaints_by_group_maintained(spark, invoices, source, *paths)
     want = f.complaints_by_group(f.sale_lines(invoices), complaints)
-    assert rows_of_spark(spark.read.parquet(paths[0])) == rows_of_spark(want)
+    assert rows_of_spark(sj.read_result(spark, paths[0])) == rows_of_spark(want)
