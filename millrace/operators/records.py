@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from millrace.functions.text import to_number
 
@@ -30,6 +31,53 @@ def parse_records(df: DataFrame, col: str, sep: str, schema: str | StructType, e
     return df.select(*cols)
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_json_lines(lines: DataFrame, schema: str, all_text: bool = False) -> DataFrame:
+    """The declared fields of each line in ``value``, ``accepted`` (one complete JSON object), and ``line``, its text.
+
+    The text is kept for lines not accepted, with ``all_text`` for every line.
+
+    A JSON parser stops at the end of the first value and ignores what follows.  So the line
+    is read as the first of two values in a list.  The second holds a hash of the line: text
+    behind the line's own object breaks the list, makes it longer or hides the hash.
+    """
+    declared = StructType.fromDDL(schema)
+    seal = F.xxhash64("value").cast("string")
+    listed = F.concat(F.lit("["), F.col("value"), F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    both = ArrayType(StructType([*declared.fields, StructField("_seal", StringType())]))
+    parsed = F.struct(F.col("value"), seal.alias("_own"), F.from_json(listed, both, _STRICT_JSON).alias("_list"))
+    # The parse sits behind a generator so that later filters on its fields cannot be
+    # pushed below it and re-run the JSON parse once per referenced field.
+    staged = lines.select(F.inline(F.array(parsed)))
+    record = F.get("_list", F.lit(0))
+    sealed = F.get("_list", F.lit(1))["_seal"] == F.col("_own")
+    accepted = F.coalesce((F.size("_list") == 2) & record.isNotNull() & sealed, F.lit(False))
+    return staged.select(
+        *[record[f.name].alias(f.name) for f in declared.fields], accepted.alias("accepted"), F.when(~accepted | F.lit(all_text), F.col("value")).alias("line")
+    )
+
+
+def refuse_bad_rows(df: DataFrame, bad: Column, row: Column) -> DataFrame:
+    """The table itself, but reading it fails at the first row for which ``bad`` holds.
+
+    The error names that row by the text in ``row`` (see ``refused_row``).  The check is a
+    filter, which is never pruned away, whatever columns are read.
+    """
+    refuse = F.raise_error(F.concat(F.lit(_REFUSED), F.coalesce(row.cast("string"), F.lit("NULL"))))
+    return df.where(F.coalesce(F.when(bad, refuse.cast("boolean")), F.lit(True)))
+
+
+_REFUSED = "bad row: "
+
+
+def refused_row(error: Exception) -> str | None:
+    """The row that ``refuse_bad_rows`` named, or None for any other error."""
+    said = (error.getMessageParameters() or {}).get("errorMessage", "") if isinstance(error, PySparkException) else ""
+    return said.removeprefix(_REFUSED) if said.startswith(_REFUSED) else None
+
+
 def select_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Pick and rename columns: ``{new_name: existing_name}``; names may need no quoting."""
     return df.select(*[F.col(f"`{old}`").alias(new) for new, old in mapping.items()])

@@ -21,7 +21,7 @@ a single CSV file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.maps import count_entries, count_map, counts_valid
@@ -83,18 +83,20 @@ def invoice_item_maps(invoices: DataFrame) -> DataFrame:
     return invoices.select("invoice_id", count_map("items_summary").alias("items_map"))
 
 
+def invoice_fault() -> Column:
+    """Why an invoice's summary can't be unpacked: ``missing``, ``malformed``, or NULL if it can."""
+    return F.when(F.col("items_summary").isNull(), F.lit("missing")).when(~counts_valid("items_summary"), F.lit("malformed"))
+
+
 def invoice_quarantine(invoices: DataFrame) -> DataFrame:
     """Invoice rows whose summary is missing or unreadable, with the reason."""
-    reason = F.when(F.col("items_summary").isNull(), F.lit("missing")).when(
-        ~counts_valid("items_summary"), F.lit("malformed")
-    )
-    return invoices.select("invoice_id", "customer_id", "items_summary", "batch_id", reason.alias("reason")).where(
+    return invoices.select("invoice_id", "customer_id", "items_summary", "batch_id", invoice_fault().alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
 
-def production_quarantine(production: DataFrame) -> DataFrame:
-    """Production rows whose maps are missing, unreadable, or too short for a discard position."""
+def production_fault() -> Column:
+    """Why a log row can't be unpacked: ``missing``, ``malformed``, ``short`` (of a discard position), or NULL if it can."""
     produced = count_entries("items_produced")
     discarded = count_entries("items_discarded")
     items = produced["item"]
@@ -105,13 +107,17 @@ def production_quarantine(production: DataFrame) -> DataFrame:
         F.when(F.array_contains(items, "scissor"), 1),
         F.lit(0),
     )
-    reason = (
+    return (
         F.when(F.col("items_produced").isNull() | F.col("items_discarded").isNull(), F.lit("missing"))
         .when(produced.isNull() | discarded.isNull(), F.lit("malformed"))
         .when(F.size(discarded) < needed, F.lit("short"))
     )
+
+
+def production_quarantine(production: DataFrame) -> DataFrame:
+    """Production rows whose maps are missing, unreadable, or too short for a discard position."""
     return production.select(
-        "production_unit_id", "batch_id", "items_produced", "items_discarded", reason.alias("reason")
+        "production_unit_id", "batch_id", "items_produced", "items_discarded", production_fault().alias("reason")
     ).where(F.col("reason").isNotNull())
 
 

@@ -33,20 +33,50 @@ def test_helpers(spark):
     assert [x.id for x in r.sort_by_keys(df, ["t"]).collect()] == [2, 1, 3]
 
 
-def test_sql_over_views_and_readers(spark, scratch_dir):
-    tsv = os.path.join(scratch_dir, "inv.tsv")
-    with open(tsv, "w") as fh:
-        fh.write('1\ta01\t{"rock": 2}\tB1\n2\t\t{}\tB2\n')
-    inv = files.read_tsv(spark, tsv, "invoice_id int, customer_id string, items_summary string, batch_id string")
-    assert inv.count() == 2
+def test_json_and_text_files(spark, scratch_dir):
     jl = os.path.join(scratch_dir, "o.jsonl")
     with open(jl, "w") as fh:
-        fh.write('{"SessionId": "s", "OrderId": "o"}\n')
-    assert files.read_json_lines(spark, jl).first().SessionId == "s"
-    txt = os.path.join(scratch_dir, "lines.txt")
-    with open(txt, "w") as fh:
-        fh.write("a\nb\n")
-    assert files.read_lines(spark, txt).count() == 2
-    small = files.from_rows(spark, [("C1", "Founding Customer")], "id string, label string")
-    out = files.sql_over_views(spark, "SELECT i.invoice_id, s.label FROM inv i JOIN small s ON s.id = 'C1' WHERE i.invoice_id = 1", inv=inv, small=small)
-    assert [tuple(x) for x in out.collect()] == [(1, "Founding Customer")]
+        fh.write('{"SessionId": "s", "OrderId": "o"}\n{"SessionId": \n')
+    read = files.read_json_lines(spark, jl, "SessionId string, Missing int").collect()
+    assert sorted(map(tuple, read), key=str) == [("s", None, True, None), (None, None, False, '{"SessionId": ')]
+    files.write_lines(spark.createDataFrame([("a",), ("",), ("b\rc\r\nd",)], "value string"), os.path.join(scratch_dir, "lines"))
+    assert sorted(r.value for r in files.read_lines(spark, os.path.join(scratch_dir, "lines")).collect()) == ["", "a", "b", "c", "d"]
+
+
+def test_tab_files_bring_every_text_back(spark, scratch_dir):
+    texts = [None, "", " ", '"', "'a' \"b\"", "\t", "a\tb", "\n", "\r\n", "\\", "\\\\", "\\t", "\\\\t\t\\", "\\N", "N", "\u2028é\x0b", "{}"]
+    rows = [(i, a, b) for i, (a, b) in enumerate((a, b) for a in texts for b in texts)] + [(None, None, None)]
+    schema = "n bigint, `a b` string, c string"
+    path = os.path.join(scratch_dir, "table")
+    files.write_tsv(spark.createDataFrame(rows, schema), path)
+    read = files.read_tsv(spark, path, schema)
+    assert read.where("not accepted or line is not null").count() == 0
+    assert sorted(map(tuple, read.select("n", "a b", "c").collect()), key=str) == sorted(rows, key=str)
+
+
+def test_tab_lines_that_do_not_fit_are_kept(spark, scratch_dir):
+    bad = ["x\ta", "1", "1\ta\tb", "1\ta\\x", ""]
+    with open(os.path.join(scratch_dir, "t.tsv"), "w") as fh:
+        fh.write("\n".join(["1\ta", "\\N\t", *bad]) + "\n")
+    read = files.read_tsv(spark, os.path.join(scratch_dir, "t.tsv"), "n int, s string").collect()
+    assert [(r.n, r.s) for r in read if r.accepted] == [(1, "a"), (None, "")]
+    assert [r.line for r in read if not r.accepted] == bad
+
+
+def test_sql_names_are_private_to_a_query(spark):
+    own, given = spark.createDataFrame([("own",)], "x string"), spark.createDataFrame([("given",)], "x string")
+    own.createOrReplaceTempView("some_table")
+    before = {t.name for t in spark.catalog.listTables()}
+    found = files.sql_over_views(spark, "WITH a AS (SELECT x FROM some_table) SELECT x, '{}' AS b FROM a ORDER BY x", some_table=given)
+    assert [r.x for r in found.collect()] == ["given"]
+    with pytest.raises(Exception, match="no_such"):
+        files.sql_over_views(spark, "SELECT no_such FROM some_table", some_table=given)
+    assert {t.name for t in spark.catalog.listTables()} == before and spark.table("some_table").first().x == "own"
+    # The create-only form never replaces a view, and removes only what it made.
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        with files.named_tables(spark, other_table=given, some_table=given):
+            pass
+    assert {t.name for t in spark.catalog.listTables()} == before and spark.table("some_table").first().x == "own"
+    with files.named_tables(spark, other_table=given):
+        assert spark.sql("SELECT x FROM other_table").first().x == "given"
+    spark.catalog.dropTempView("some_table")
