@@ -129,11 +129,14 @@ class WarcReader(DataSourceReader):
                 stream.seek(left, io.SEEK_CUR)
                 continue
             row |= {"payload": None, "payload_bytes": left}
-            if headers.get("content-type", "").startswith("application/http"):
-                stream.readline()
-                http, taken = _headers(stream)
-                left -= taken + len(_HTTP_STATUS)
-                row["payload_bytes"] = int(http.get("content-length", left))
+            if headers.get("content-type", "").startswith("application/http") and left:
+                # A status or request line, then header fields; both end within the record.
+                left -= len(stream.readline(left))
+                http, taken = _headers(stream, left)
+                left -= taken
+                # A revisit stores no payload, and names the size of the one that it stands for.
+                own = http.get("content-length", "") if row["record_type"] == "revisit" else ""
+                row["payload_bytes"] = int(own) if own.isdigit() else left
             if self.payloads and row["record_type"] != "revisit":
                 row["payload"] = stream.read(left)
             else:
@@ -141,10 +144,10 @@ class WarcReader(DataSourceReader):
             yield row
 
 
-def _headers(stream: io.BufferedReader) -> tuple[dict[str, str], int]:
-    """Header fields up to the empty line, by lower-case name, and the bytes they take."""
+def _headers(stream: io.BufferedReader, limit: int = 1 << 30) -> tuple[dict[str, str], int]:
+    """Header fields up to the empty line or ``limit`` bytes, by lower-case name, and the bytes they take."""
     headers, taken = {}, 0
-    while line := stream.readline():
+    while line := stream.readline(limit - taken):
         taken += len(line)
         if line in (b"\r\n", b"\n"):
             break

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 from pyspark.sql import functions as F
@@ -46,3 +47,27 @@ def test_unwanted_payloads_are_not_read(spark, scratch_dir):
 def test_empty_table(spark, scratch_dir):
     write_pages(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch_dir}/c")
     assert read_archives(spark, f"{scratch_dir}/c").count() == 0
+
+
+def test_archives_of_other_tools(spark, scratch_dir):
+    http = "application/http; msgtype="
+    blocks = [
+        ("warcinfo", "application/warc-fields", b"software: made up for the test\r\n", None),
+        ("request", http + "request", b"GET /a HTTP/1.0\r\nHost: a\r\n\r\n", b""),
+        ("request", http + "request", b"POST /a HTTP/1.1\r\nContent-Length: 3\r\n\r\na=b", b"a=b"),
+        ("response", http + "response", b"HTTP/1.1 404 Not Found\r\nContent-Length: 99\r\n\r\nnone here", b"none here"),
+        ("response", http + "response", b"HTTP/2 200\nA: b\n\nWARC/1.0\r\n", b"WARC/1.0\r\n"),
+        ("response", http + "response", b"HTTP/1.1 204 No Content\r\n", b""),
+        ("revisit", http + "response", b"", None),
+        ("resource", "text/plain", b"as it is", b"as it is"),
+    ]
+    record = lambda kind, content, block: (
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    )
+    data = b"".join(record(kind, content, block) for kind, content, block, _ in blocks)
+    with open(f"{scratch_dir}/plain.warc", "wb") as plain, gzip.open(f"{scratch_dir}/packed.warc.gz", "wb") as packed:
+        plain.write(data)
+        packed.write(data)
+    rows = [(r.record_type, None if r.payload is None else bytes(r.payload)) for r in read_archives(spark, scratch_dir).collect()]
+    want = [(kind, payload if kind != "warcinfo" else block) for kind, _, block, payload in blocks]
+    assert sorted(rows, key=str) == sorted(((k, p) for k, p in want * 2), key=str)
