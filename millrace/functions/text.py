@@ -71,6 +71,12 @@ def to_number(c: ColumnOrName, dtype: str, errors: str = "null") -> Column:
     )
 
 
+def real_date(c: ColumnOrName) -> Column:
+    """The date of a text written ``YYYY-MM-DD``; NULL for any other text and for days that don't exist."""
+    x = _col(c)
+    return F.when(x.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(x, "yyyy-MM-dd"))
+
+
 def fill_null(c: ColumnOrName, default) -> Column:
     """``nvl``: the value, or ``default`` when it is NULL."""
     return F.coalesce(_col(c), F.lit(default))

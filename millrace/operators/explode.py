@@ -12,19 +12,33 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.maps import count_entries, lookup_count, pair_value, parse_pairs, record_pairs, record_texts
+from millrace.functions.maps import count_entries, counts_valid, lookup_count, pair_value, parse_pairs, record_pairs, record_texts
+from millrace.operators.records import refuse_bad_rows
 
 # Position of each item's discard count in a production log's discarded map: the logs
 # always list scissor, paper and rock in that order.
 DISCARD_POSITIONS = {"scissor": 0, "paper": 1, "rock": 2}
 
 
-def explode_counts(df: DataFrame, col: str, keep: Sequence[str], item: str = "items", count: str = "count") -> DataFrame:
+def _readable(df: DataFrame, cols: Sequence[str], errors: str) -> DataFrame:
+    """With ``errors='raise'`` a row with a missing or malformed map in ``cols`` fails the job, which names its map."""
+    if errors not in ("null", "raise"):
+        raise ValueError("errors must be 'null' or 'raise'")
+    for col in cols if errors == "raise" else ():
+        df = refuse_bad_rows(df, ~F.coalesce(counts_valid(col), F.lit(False)), F.col(col))
+    return df
+
+
+def explode_counts(
+    df: DataFrame, col: str, keep: Sequence[str], item: str = "items", count: str = "count", errors: str = "null"
+) -> DataFrame:
     """One row per ``item: count`` entry of an item-count map in ``col``.
 
     ``keep`` are parent columns copied to every row, in order; the entry's name and
-    count follow them.  ``{}``, NULL and malformed maps give no rows.
+    count follow them.  ``{}`` gives no rows.  NULL and malformed maps give none either, or
+    with ``errors='raise'`` fail the job.
     """
+    df = _readable(df, [col], errors)
     e = F.explode(count_entries(col)).alias("_e")
     return df.select(*keep, e).select(
         *keep, F.col("_e.item").alias(item), F.col("_e.count").alias(count)
@@ -40,12 +54,15 @@ def explode_paired_counts(
     item: str = "items",
     count: str = "produced_count",
     other_count: str = "discarded_count",
+    errors: str = "null",
 ) -> DataFrame:
     """One row per entry of the map in ``col``, with the matching count from the map in ``other``.
 
     With ``positions`` the second count is read by position (see ``lookup_count``);
     without it, by the same item name.  Items found only in the second map are dropped.
+    With ``errors='raise'`` a missing or malformed map fails the job.
     """
+    df = _readable(df, [col, other], errors)
     staged = df.select(*keep, F.explode(count_entries(col)).alias("_e"), count_entries(other).alias("_o"))
     return staged.select(
         *keep,

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.maps import count_entries, count_map, counts_valid
-from millrace.functions.text import percent, prefix
+from millrace.functions.text import percent, prefix, real_date
 from millrace.operators.explode import DISCARD_POSITIONS, explode_counts, explode_paired_counts
 from millrace.operators.relational import pivot_sums, top_n, with_total
 from millrace.operators.sketches import approx_distinct
@@ -526,9 +526,7 @@ def unit_item_totals_by_month(production: DataFrame, lines: DataFrame, complaint
     A batch logged in two months is charged in full to each.  The month is NULL where
     ``produced_on`` is no real date.
     """
-    day = F.col("produced_on")
-    real = day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(day, "yyyy-MM-dd").isNotNull()
-    dated = production.withColumn("month", F.when(real, F.substring(day, 1, 7)))
+    dated = production.withColumn("month", F.date_format(real_date("produced_on"), "yyyy-MM"))
     unpacked = explode_paired_counts(
         dated, "items_produced", "items_discarded", keep=["production_unit_id", "batch_id", "month"], positions=DISCARD_POSITIONS
     )

@@ -25,6 +25,7 @@ SCHEMAS: dict[str, str] = {
     "dated_production_logs": (
         "production_unit_id string, batch_id string, items_produced string, items_discarded string, produced_on string"
     ),
+    "invoice_dates": "invoice_id bigint, sold_on string",
     # Community site.
     "members": "id bigint, name string, age int, num_friends int, user_type string",
     "site_visits": "user_id bigint, visited_on string, time_spent int",

@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from millrace.operators.explode import explode_counts, explode_paired_counts
+from millrace.operators.records import refused_row
 from millrace.plans import factory as f
 from millrace.plans import factory_sql as q
 from tests.oracle import assert_same, duck
@@ -127,3 +131,19 @@ CHECKS = [
 def test_matches_reference_sql_on_odd_tables(spark, data_root, job, sql):
     d = os.path.join(data_root, "odd")
     assert_same(getattr(f, job)(spark, d), duck(d, ["invoices", "complaints", "production_logs"]), getattr(q, sql))
+
+
+def test_malformed_maps_are_skipped_or_refused(spark):
+    rows = [(1, '{"rock": 2}', '{"rock": 1}'), (2, '{"rock": x}', "{}"), (3, None, "{}"), (4, "{}", "[]")]
+    maps = spark.createDataFrame(rows, "n int, a string, b string")
+    assert [tuple(r) for r in explode_counts(maps, "a", ["n"]).collect()] == [(1, "rock", 2)]
+    assert [tuple(r) for r in explode_paired_counts(maps, "a", "b", ["n"]).collect()] == [(1, "rock", 2, 1)]
+    good = maps.where("n = 1")
+    assert explode_counts(good, "a", ["n"], errors="raise").count() == explode_paired_counts(good, "a", "b", ["n"], errors="raise").count() == 1
+    # Counting needs none of the parsed columns, and the check runs all the same.
+    for n, named in ((2, "x}"), (3, "NULL")):
+        with pytest.raises(PySparkException) as refused:
+            explode_counts(maps.where(F.col("n") == n), "a", ["n"], errors="raise").count()
+        assert refused_row(refused.value).endswith(named)
+    with pytest.raises(PySparkException, match="bad row"):
+        explode_paired_counts(maps.where("n = 4"), "a", "b", ["n"], errors="raise").count()
