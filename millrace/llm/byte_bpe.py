@@ -118,7 +118,7 @@ class ByteBpe:
             rows, ids = np.array(whole, dtype=np.int64).T
             finished.append((rows, ids.astype(np.int32)[:, None]))
         for size, members in by_size.items():
-            step = max(1, (1 << 20) // size)
+            step = max(1, (1 << 18) // size)
             for k in range(0, len(members), step):
                 part = members[k:k + step]
                 data = np.frombuffer(b"".join([pieces[i] for i in part]), dtype=np.uint8)

@@ -9,16 +9,22 @@ Stretches of strings that are equal as a whole are settled by counting them.  Wh
 has different surroundings, a suffix array over these finds the strings that repeat: copies
 are aligned at their anchor, so it is built over blocks of 16 bytes, and the bytes beyond whole
 blocks are compared for each start.  Positions and surroundings are matched by 64-bit hashes.
-An anchor with very many different surroundings would not fit into one task; there the hashes of
-all strings are counted instead.
+
+An anchor with very many different surroundings would not fit into one task.  Its strings are
+dealt by where the anchor stands in them, in ranges of places: equal strings fall in one range,
+and all strings of a range hold the same places around the anchor, so only surroundings with
+equal bytes there have to meet.  Ranges are halved as long as a group is too large; a range of
+one place holds copies of one string only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,6 +146,11 @@ def repeated_starts(parts: list[tuple[bytes, int]], length: int) -> list[np.ndar
     return np.split(times[inverse] > 1, np.cumsum(sizes)[:-1])
 
 
+def _signed(data: bytes, seed: int) -> int:
+    """A 64-bit hash of some bytes as a signed number."""
+    return xxhash.xxh3_64_intdigest(data, seed) - (1 << 63)
+
+
 def _runs(repeated: np.ndarray) -> list[int]:
     """First and last position of each run of true values, one after another."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]]).astype(np.int8)))
@@ -156,7 +167,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     overlap, and all are judged on the whole input.  ``length`` is at least 128.  A null text
     counts as empty.  Ids are unique.
 
-    Up to ``most_surroundings`` different surroundings of an anchor are compared in one task.
+    Up to ``most_surroundings`` different surroundings are compared in one task; larger groups
+    are divided first, by the bytes near the anchor.
     """
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8").alias("text")
@@ -188,17 +200,12 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     anchors = materialize(every.groupBy("key").count().where("count > 1").select("key"), "repeated_anchors")
     rows = materialize(every.join(anchors, "key"), "candidate_stretches")
     different = rows.groupBy("key", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "low", "high", "anchor")).alias("one"))
-    shared = materialize(
-        different.groupBy("key").count().where("count > 1").select("key", (F.col("count") > most_surroundings).alias("many")), "shared_anchors"
+    shared = different.groupBy("key").count().where("count > 1").select("key")
+    asked = (
+        different.join(shared, "key").groupBy("one.id")
+        .agg(F.collect_list(F.struct("key", "around", "one.low", "one.high", "one.anchor")).alias("parts"))
     )
 
-    def around_anchors(anchors: DataFrame) -> DataFrame:
-        asked = (
-            different.join(anchors.select("key"), "key").groupBy("one.id")
-            .agg(F.collect_list(F.struct("key", "around", "one.low", "one.high", "one.anchor")).alias("parts"))
-        )
-        return texts.join(asked, "id").select("text", "parts").mapInArrow(surroundings, "key long, around long, data binary, place long")
-
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, parts in zip(batch.column(0), batch.column(1)):
@@ -231,43 +238,63 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if held:
             yield results()
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices_by_bytes(batch.column(2), _CHUNK):
-                parts = batch.column(2).slice(a, b - a).to_pylist()
-                sizes = np.array([len(p) for p in parts], dtype=np.int64)
-                starts = sizes - length + 1
-                at = ragged_positions(np.cumsum(sizes) - sizes, starts)
-                string = _Hashes(np.frombuffer(b"".join(parts), dtype=np.uint8)).of(at, at + length)
-                part = pa.array(np.repeat(np.arange(a, b), starts))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(part), batch.column(1).take(part),
-                    pa.array(ragged_positions(np.zeros(len(parts), dtype=np.int64), starts)), pa.array(string.view(np.int64)),
-                ], names=["key", "around", "start", "string"])
-
-    partly = (
-        around_anchors(shared.where("not many")).repartition("key").sortWithinPartitions("key")
-        .mapInArrow(compare, "key long, around long, runs array<long>")
+    def divide(width: int):
+        """Cut surroundings into ranges of ``width`` places of the anchor; a group agrees in the bytes common to a range."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                out = []
+                for data, place, root, root_around, start in zip(*(c.to_pylist() for c in batch.columns)):
+                    least = place - (len(data) - length)
+                    for near in range(least // width * width, place + 1, width):
+                        first, last = place - min(near + width - 1, place), place - max(near, least)
+                        part, own = data[first:last + length], place - first
+                        common = data[place - near:place - near + length + 1 - width]
+                        out.append((_signed(common, near), _signed(part, own), part, own, root, root_around, start + first))
+                columns = list(zip(*out)) or [()] * 7
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, pa.binary() if i == 2 else pa.int64()) for i, c in enumerate(columns)],
+                    names=["key", "around", "data", "place", "root", "root_around", "start"],
+                )
+
+        return run
+
+    # Pieces of surroundings; root and start say where in which surrounding a piece was cut.
+    pieces = materialize(
+        texts.join(asked, "id").select("text", "parts").mapInArrow(surroundings, "key long, around long, data binary, place long")
+        .select("*", F.col("key").alias("root"), F.col("around").alias("root_around"), F.lit(0).cast("long").alias("start")),
+        "surroundings",
     )
-    if not shared.where("many").isEmpty():
-        each = materialize(
-            around_anchors(shared.where("many")).mapInArrow(strings, "key long, around long, start long, string long"), "strings"
+    width = length - ANCHOR + 1
+    partly = []
+    while True:
+        once = pieces.groupBy("key", "around").agg(F.count("*").alias("n"), F.octet_length(F.any_value("data")).alias("size"))
+        many = materialize(once.groupBy("key").count().where(F.col("count") > most_surroundings).select("key"), "frequent_anchors")
+        apart = pieces.dropDuplicates(["key", "around"])
+        compared = (
+            apart.join(many, "key", "left_anti").select("key", "around", "data", "place").repartition("key").sortWithinPartitions("key")
+            .mapInArrow(compare, "key long, around long, runs array<long>")
+        )
+        copies = once.where("n > 1").select("key", "around", F.array(F.lit(0).cast("long"), F.col("size").cast("long") - length).alias("runs"))
+        partly.append(
+            pieces.select("key", "around", "root", "root_around", "start").join(compared.union(copies), ["key", "around"])
+            .select(F.col("root").alias("key"), F.col("root_around").alias("around"), F.transform("runs", lambda r: r + F.col("start")).alias("runs"))
         )
-        repeated = each.groupBy("key", "string").count().where("count > 1").select("key", "string")
-        partly = partly.union(
-            each.join(repeated, ["key", "string"]).groupBy("key", "around")
-            .agg(F.flatten(F.collect_list(F.array("start", "start"))).alias("runs"))
+        if many.isEmpty():
+            break
+        width = -(-width // 2)
+        pieces = materialize(
+            apart.join(many, "key").select("data", "place", "root", "root_around", "start")
+            .mapInArrow(divide(width), "key long, around long, data binary, place long, root long, root_around long, start long"),
+            "divided_surroundings",
         )
-    whole = different.where("n > 1").select("key", "around", F.lit(None).cast("array<long>").alias("runs"))
-    # A stretch that occurs twice as a whole repeats from its first start to its last.
+
+    whole = different.where("n > 1").select("key", "around", F.array(F.lit(0).cast("long"), F.col("one.high") - F.col("one.low")).alias("runs"))
     # Written before the join, so that a stretch with very many copies can be split over tasks there.
     found = materialize(
-        whole.union(partly).groupBy("key", "around").agg(F.max(F.col("runs").isNull()).alias("all"), F.max("runs").alias("runs")),
-        "repeated_stretches",
-    )
-    placed = rows.join(found, ["key", "around"]).select(
-        "id", F.when(F.col("all"), F.array("low", "high")).otherwise(F.transform("runs", lambda r: r + F.col("low"))).alias("runs")
+        reduce(DataFrame.union, partly, whole).groupBy("key", "around").agg(F.flatten(F.collect_list("runs")).alias("runs")), "repeated_stretches"
     )
+    placed = rows.join(found, ["key", "around"]).select("id", F.transform("runs", lambda r: r + F.col("low")).alias("runs"))
     runs = placed.groupBy("id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
     return texts.join(runs, "id", "left").select(
         F.col("id").alias(id_col), F.octet_length("text").cast("long").alias("n_bytes"), _without(F.col("text"), F.col("runs"), length).alias("left")

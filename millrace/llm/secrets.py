@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.arrow import slices_by_bytes
+
 # Kinds found by rule, in the order in which spans with one start are listed.
 RULE_KINDS = ("assign", "access", "hex")
 LEARNED_KIND = "format"
@@ -232,7 +234,8 @@ def redact(spark: SparkSession, text: Column, formats: dict[str, Automaton], mar
         return "".join(parts) + text[at:] if parts else text
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([cleaned(t.as_py()) for t in texts], pa.string())
+        parts = [pa.array([cleaned(t.as_py()) for t in texts.slice(a, b - a)], pa.string()) for a, b in slices_by_bytes(texts, 1 << 20)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, "string")(text)

@@ -46,7 +46,7 @@ def test_removal(spark):
     texts += ["a" * 700, "ab" * 300, "x" * 128, "x" * 127, "q" * 129, "", None, texts[7] + texts[7]]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, runs int").repartition(6)
     want = brute({i: (t or "").encode() for i, t in enumerate(texts)}, 128)
-    for most in (5000, 3):  # anchors compared in one task, or most of them by counting strings
+    for most in (5000, 3):  # anchors compared in one task, or most of them divided down to single strings
         found = remove_repeated(docs, length=128, most_surroundings=most)
         got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in found.collect()}
         assert {i for i in want if got[i] != want[i]} == set()
