@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
-from millrace.llm.decontamination import find_passages, nearest_end
+from millrace.llm.decontamination import Items, _verified, find_passages, nearest_end, normalise
 
 
 def edit_distance_to_part(pattern: bytes, text: bytes) -> int:
@@ -37,6 +38,26 @@ def test_edit_distance_against_dynamic_programming():
         assert nearest_end(pattern, text)[0] == edit_distance_to_part(pattern, text)
 
 
+def test_recall_of_heavily_edited_items():
+    rng = random.Random(7)
+    items = [words(rng, n) for n in (15, 30, 40, 80) for _ in range(150)]
+    known = Items(list(range(len(items))), [normalise(t) for t in items], 0.05)
+    missed = 0
+    for i, text in enumerate(items):
+        changed = normalise(edited(rng, text, int(known.edits[i])))
+        own = b"some text " + changed + b" and more"
+        distance, _ = nearest_end(known.texts[i], own)
+        found = {item for item, *_ in _verified(own, known.windows(own), known)}
+        missed += distance <= known.edits[i] and i not in found
+    assert missed <= 0.01 * len(items)
+
+
+def test_memory_does_not_follow_the_longest_item():
+    rng = random.Random(8)
+    long = normalise(words(rng, 30_000))
+    assert len(pickle.dumps(Items([1, 2], [long, long[:100]], 0.05))) < 30 * len(long) + 1_000_000
+
+
 def test_passages(spark):
     rng = random.Random(2)
     items = {i: words(rng, 40) for i in range(30)}
@@ -69,8 +90,9 @@ def test_passages(spark):
 
 
 def test_empty_tables(spark):
-    docs = spark.createDataFrame([(1, "a text that is long enough to search")], "doc_id long, text string")
-    items = spark.createDataFrame([(1, "a text that is long enough to search")], "item_id long, text string")
+    text = "a text that is long enough to search for, as it has more than ten words in all"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
     assert find_passages(docs.limit(0), items).count() == 0
     assert find_passages(docs, items.limit(0)).count() == 0
-    assert [tuple(r) for r in find_passages(docs, items).collect()] == [(1, 1, 0, 36, 0)]
+    assert [tuple(r) for r in find_passages(docs, items).collect()] == [(1, 1, 0, len(text), 0)]
