@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrow import ragged_positions, slices_by_bytes
 from millrace.llm.components import Forest, connected_components
+from millrace.sources.sinks import materialize
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 
-# 40 keys of 6 minimum hashes: sets with 85 % in common share a key but for one case in 10**8.
-KEYS, ROWS = 40, 6
+# 40 keys of 5 minimum hashes: sets with 80 % in common share a key but for one case in 8 million, with 85 % in 10**10.
+KEYS, ROWS = 40, 5
 
 
 class _WordHashes(dict):
@@ -124,8 +125,11 @@ def _keys(width: int):
     return run
 
 
-def _alike(a: Column, b: Column, least: int = 7) -> Column:
-    """True where two sketches agree in at least ``least`` of their 16 parts: unrelated sets hardly ever do."""
+def _alike(a: Column, b: Column, least: int = 4) -> Column:
+    """True where two sketches agree in at least ``least`` of their 16 parts.
+
+    Of unrelated sets one in a hundred does, of sets with 80 % in common all but one in 10 million.
+    """
     x = a.bitwiseXOR(b)
     x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
     x = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x1111111111111111))
@@ -248,6 +252,13 @@ def similar_documents(
     ).distinct()
     families = connected_components(related)
 
+    # Of equal texts one stands for all; the others link to it and take no further part.
+    same = F.sha2(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), 256)
+    members = materialize(families.join(texts.select("id", same.alias("same")), "id"), "family_members")
+    first = members.groupBy("component", "same").agg(F.min("id").alias("first"))
+    copies = members.join(first, ["component", "same"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    families = first.select(F.col("first").alias("id"), "component")
+
     parts = families.groupBy("component").agg(F.ceil(F.count("*") / family_docs).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     others = F.sequence(F.lit(0), F.col("parts") - 1)
@@ -258,4 +269,4 @@ def similar_documents(
         texts.join(placed.hint("merge"), "id").select("family", "id", "text").repartition("family").sortWithinPartitions("family")
         .mapInArrow(_join_families(width, percent), "a long, b long").where("a != b")
     )
-    return connected_components(joined)
+    return connected_components(joined.union(copies))
