@@ -29,6 +29,13 @@ def letters_only(text: str | None) -> str:
     return f" {words} " if words else ""
 
 
+def _spread_pieces(text: Column, chars: int, pieces: int = 20) -> Column:
+    """A text of up to ``chars`` characters as it is, of a longer one as many in pieces at equal distances."""
+    start = lambda i: (i * F.length(text) / pieces).cast("int") + 1
+    taken = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: text.substr(start(i), F.lit(chars // pieces)))
+    return F.when(F.length(text) > chars, F.array_join(taken, " ")).otherwise(text)
+
+
 def train(
     docs: DataFrame,
     text_col: str = "text",
@@ -40,8 +47,8 @@ def train(
     """Raw-content dictionaries from a bounded sample of labelled documents.
 
     For each language at most ``texts_per_language`` documents are taken, spread by a hash
-    of their id, and of each at most ``chars_per_text`` characters; so a dictionary holds
-    at most 400,000 characters whatever the size of the corpus.  Rows with a null language,
+    of their id, and of each at most ``chars_per_text`` characters, in pieces from all over the
+    text; so a dictionary holds at most 400,000 characters whatever the size of the corpus.  Rows with a null language,
     and languages without a letter in their sample, teach nothing.
     """
     labelled = docs.select(
@@ -50,7 +57,7 @@ def train(
     # The scan for the sample's keys reads no text: one smallest hash per language and bucket.
     chosen = labelled.groupBy("lang", F.pmod("h", F.lit(texts_per_language)).alias("bucket")).agg(F.min("h").alias("h"))
     sample = labelled.join(chosen.select("lang", "h"), ["lang", "h"], "left_semi").select(
-        "lang", "h", F.substring("text", 1, chars_per_text).alias("text")
+        "lang", "h", _spread_pieces(F.col("text"), chars_per_text).alias("text")
     )
     texts: dict[str, list[str]] = {}
     for row in sorted(sample.distinct().collect(), key=lambda r: (r.lang, r.h, r.text or "")):
