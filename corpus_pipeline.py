@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps; its result is
 written as Parquet and read back as the next stage's input.  All but the last return the
-columns they were given.
+columns they were given.  Null and empty texts have no language, so they go in the first stage;
+the other stages keep them, and encode them as no tokens.  Empty tables stay empty.
 """
 
 from __future__ import annotations
