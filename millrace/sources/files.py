@@ -6,7 +6,6 @@ declared schema so the scan prunes columns and pushes filters into Parquet.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -105,13 +104,18 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | Struc
 def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     """Run a SQL query over DataFrames by name.
 
-    The names hold inside this query only: views of the session with the same names are
-    neither read nor replaced, and nothing stays behind.
+    The names hold for this query only: temporary views of the session with the same names
+    stand aside for it and are back afterwards, and nothing else stays behind.
     """
-    private = {name: f"{name}_{uuid.uuid4().hex}" for name in tables}
-    with named_tables(spark, **{private[name]: df for name, df in tables.items()}):
-        named = ", ".join(f"`{name}` AS (SELECT * FROM `{view}`)" for name, view in private.items())
-        return spark.sql(f"WITH {named} ({query})" if named else query)
+    own = {view.name: spark.table(view.name) for name in tables for view in spark.catalog.listTables(pattern=name) if view.isTemporary}
+    for name in own:
+        spark.catalog.dropTempView(name)
+    try:
+        with named_tables(spark, **tables):
+            return spark.sql(query)
+    finally:
+        for name, view in own.items():
+            view.createTempView(name)
 
 
 @contextmanager

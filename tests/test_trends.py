@@ -41,6 +41,9 @@ def test_genres_by_city(spark, data_root):
     want = rows_of_duck(con, """
         SELECT city, genre, count(*), sum(price)::BIGINT FROM book_purchases, shoppers, books
         WHERE customer_id = cust_id AND book_isbn = isbn GROUP BY ALL""")
+    spark.range(7).createOrReplaceTempView("books")  # a view of the session's own
     found = purchases.favourite_genres_by_city_job(spark, folder)
+    assert spark.table("books").count() == 7
+    spark.catalog.dropTempView("books")
     assert rows_of_spark(found.select("city", "genre", "purchases", "spend")) == want
     assert found.where("place < 1 or city_percent > 100").count() == 0
