@@ -1,6 +1,7 @@
 """WARC archives as a Spark data source.
 
-``read_archives`` plans one task per group of archive files.  Filters on the record type and
+``read_archives`` plans tasks of about equal size: small archives go together, and large packed
+ones are read in parts, each from its first member that begins with a record.  Filters on the record type and
 other header columns are pushed into the scan: a task parses the headers of each record
 first and passes over the payload of records that no filter lets through, or of all
 records when payloads aren't asked for.
@@ -12,7 +13,6 @@ enough payload become ``revisit`` records that point to one ``response`` record.
 from __future__ import annotations
 
 import base64
-import gzip
 import io
 import re
 import uuid
@@ -45,6 +45,8 @@ _HEADER_OF = {
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 8 << 20
 _FILE_BYTES = 1 << 30
+_READ_BYTES = 64 << 10
+_GZIP_START = b"\x1f\x8b\x08"
 
 
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -54,15 +56,90 @@ def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), path
 
 
+def _begins_record(packed: bytes) -> bool:
+    """True when the gzip member at the start of ``packed`` begins with a WARC record."""
+    try:
+        return zlib.decompressobj(wbits=31).decompress(packed[:_READ_BYTES], 5) == b"WARC/"
+    except zlib.error:
+        return False
+
+
+def _first_member(raw: pa.NativeFile, start: int, end: int) -> int:
+    """Where the first member from ``start`` on that begins with a record starts, or ``end``."""
+    raw.seek(start)
+    at, data, more = start, b"", b"-"
+    while more and at < end:
+        more = raw.read(_READ_BYTES)
+        data += more
+        found = data.find(_GZIP_START)
+        while found >= 0 and (not more or len(data) - found >= _READ_BYTES):
+            if at + found >= end:
+                return end
+            if _begins_record(data[found:]):
+                return at + found
+            found = data.find(_GZIP_START, found + 1)
+        # A start may be cut by the end of what was read.
+        passed = found if found >= 0 else max(0, len(data) - 2)
+        at, data = at + passed, data[passed:]
+    return end
+
+
+class Members(io.RawIOBase):
+    """The unpacked bytes of a file's gzip members from ``start`` on.
+
+    Ends before the first member at or behind ``end`` that begins with a record: that is where
+    the reader of the next part starts.
+    """
+
+    def __init__(self, raw: pa.NativeFile, start: int, end: int):
+        super().__init__()
+        self.raw, self.at, self.end = raw, start, end
+        self.data, self.member = b"", None
+        raw.seek(start)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, out) -> int:
+        while True:
+            if len(self.data) < (1 if self.member else _READ_BYTES):
+                self.data += self.raw.read(_READ_BYTES)
+            if self.member is None:
+                if not self.data.strip(b"\0") or self.at >= self.end and _begins_record(self.data):
+                    return 0
+                self.member = zlib.decompressobj(wbits=31)
+            elif not self.data:
+                raise EOFError("the archive ends within a gzip member")
+            piece = self.member.decompress(self.data, len(out))
+            left = self.member.unused_data if self.member.eof else self.member.unconsumed_tail
+            self.at += len(self.data) - len(left)
+            self.data = left
+            if self.member.eof:
+                self.member = None
+            if piece:
+                out[:len(piece)] = piece
+                return len(piece)
+
+
+def _skip(stream: io.BufferedReader, n: int) -> None:
+    if stream.seekable():
+        stream.seek(n, io.SEEK_CUR)
+    else:
+        while n > 0 and (passed := len(stream.read(min(n, _BATCH_BYTES)))):
+            n -= passed
+
+
 @dataclass
-class Files(InputPartition):
-    paths: list[str] = field(default_factory=list)
+class Parts(InputPartition):
+    """Parts of archives as ``path, start, end``."""
+
+    parts: list[tuple[str, int, int]] = field(default_factory=list)
 
 
 class WarcReader(DataSourceReader):
     def __init__(self, options: dict):
         self.path = options["path"]
-        self.partition_bytes = int(options.get("partitionbytes", 128 << 20))
+        self.partition_bytes = int(options.get("partitionbytes", 32 << 20))
         self.payloads = options.get("payloads", "true").lower() == "true"
         self.wanted: list[tuple[str, str, object]] = []
 
@@ -81,13 +158,17 @@ class WarcReader(DataSourceReader):
             f for f in files.get_file_info(fs.FileSelector(at, recursive=True))
             if f.is_file and re.search(r"\.warc(\.gz)?$", f.path) and "/_" not in f.path[len(at):]
         ]
-        groups, held = [Files()], 0
+        groups, held = [Parts()], 0
         for info in sorted(found, key=lambda f: f.path):
-            if groups[-1].paths and held + info.size > self.partition_bytes:
-                groups.append(Files())
-                held = 0
-            groups[-1].paths.append(info.path)
-            held += info.size
+            # Only gzip members show where a record starts; plain archives are read whole.
+            step = self.partition_bytes if info.path.endswith(".gz") else max(info.size, 1)
+            for start in range(0, info.size, step):
+                size = min(step, info.size - start)
+                if groups[-1].parts and held + size > self.partition_bytes:
+                    groups.append(Parts())
+                    held = 0
+                groups[-1].parts.append((info.path, start, start + size))
+                held += size
         return groups
 
     def _passes(self, row: dict) -> bool:
@@ -100,12 +181,16 @@ class WarcReader(DataSourceReader):
                 return False
         return True
 
-    def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: Parts) -> Iterator[pa.RecordBatch]:
         files, _ = _file_system(self.path)
         rows, held = [], 0
-        for path in partition.paths:
+        for path, start, end in partition.parts:
             with files.open_input_file(path) as raw:
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw, 1 << 20)
+                packed = path.endswith(".gz")
+                first = _first_member(raw, start, end) if packed and start else start
+                if first == end:
+                    continue
+                stream = io.BufferedReader(Members(raw, first, end) if packed else raw, 1 << 20)
                 for row in self._records(stream):
                     rows.append(row)
                     held += len(row["payload"] or b"") + 200
@@ -126,7 +211,7 @@ class WarcReader(DataSourceReader):
             row = {column: headers.get(name) for column, name in _HEADER_OF.items()}
             row["payload_digest"] = _hex_digest(row["payload_digest"])
             if not self._passes(row):
-                stream.seek(left, io.SEEK_CUR)
+                _skip(stream, left)
                 continue
             row |= {"payload": None, "payload_bytes": left}
             if headers.get("content-type", "").startswith("application/http") and left:
@@ -140,7 +225,7 @@ class WarcReader(DataSourceReader):
             if self.payloads and row["record_type"] != "revisit":
                 row["payload"] = stream.read(left)
             else:
-                stream.seek(left, io.SEEK_CUR)
+                _skip(stream, left)
             yield row
 
 

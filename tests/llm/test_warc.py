@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -71,3 +73,26 @@ def test_archives_of_other_tools(spark, scratch_dir):
     rows = [(r.record_type, None if r.payload is None else bytes(r.payload)) for r in read_archives(spark, scratch_dir).collect()]
     want = [(kind, payload if kind != "warcinfo" else block) for kind, _, block, payload in blocks]
     assert sorted(rows, key=str) == sorted(((k, p) for k, p in want * 2), key=str)
+
+
+def test_large_archives_are_read_in_parts(scratch_dir):
+    rng = random.Random(2)
+    blocks = [rng.randbytes(rng.choice([0, 10, 3000, 90_000])) for _ in range(150)]
+    records = [f"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: {len(b)}\r\n\r\n".encode() + b + b"\r\n\r\n" for b in blocks]
+    whole = b"".join(records)
+    kinds = {
+        "each": b"".join(map(gzip.compress, records)) + bytes(600),
+        "whole": gzip.compress(whole),
+        "anywhere": b"".join(gzip.compress(whole[i:i + 65_280]) for i in range(0, len(whole), 65_280)),
+    }
+    for kind, data in kinds.items():
+        os.mkdir(f"{scratch_dir}/{kind}")
+        with open(f"{scratch_dir}/{kind}/a.warc.gz", "wb") as out:
+            out.write(data)
+        for size in (1000, 70_000, 1 << 20, 1 << 30):
+            reader = WarcReader({"path": f"{scratch_dir}/{kind}", "partitionbytes": str(size)})
+            parts = reader.partitions()
+            assert len(parts) == -(-len(data) // size)
+            read = [[r for b in reader.read(part) for r in b.column("payload").to_pylist()] for part in parts]
+            assert [r for part in read for r in part] == blocks, (kind, size)
+            assert kind != "each" or size != 70_000 or sum(map(bool, read)) > 20
