@@ -66,6 +66,32 @@ def test_formats_do_not_depend_on_the_number_of_values(spark):
         assert sum(accepted) >= 45, n
 
 
+def test_credentials_without_a_keyword(spark):
+    rng = random.Random(8)
+    pick = lambda chars, n: "".join(rng.choices(chars, k=n))
+    letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    # made-up credentials: short ones, long ones, and passwords that are plain words
+    made = [lambda: f"k{pick(digits, 4)}-{pick(digits, 5)}", lambda: pick(letters.upper() + digits, 24)]
+    word = lambda: pick(letters, rng.randint(2, 12))
+    prose = lambda n: " ".join(rng.choice([word, word, word, lambda: f"{word()}.{word()}", lambda: f"mail{pick(digits, 1)}.example.com"])() for _ in range(n))
+    rows, planted = [], {}
+    for i in range(900):
+        text = prose(80)
+        if i % 3 == 0:
+            text += f" secret={made[i % 2]()} token={word()}{word()}{word()} "
+        if i % 3 == 1:
+            value = made[i % 2]()
+            planted[i] = (len(text) + 1, len(text) + 1 + len(value))
+            text += f" {value} "
+        rows.append((i, text + prose(40), "x"))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = docs.select("doc_id", find_secrets(spark, F.col("text"), learn_formats(docs)).alias("found")).collect()
+    spans = {(r.doc_id, s.start, s.end) for r in found for s in r.found if s.kind == "format"}
+    right = {(i, *span) for i, span in planted.items()}
+    assert len(spans & right) >= 0.9 * len(right)
+    assert len(spans & right) >= 0.99 * len(spans)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert learn_formats(docs) == {}
