@@ -1,6 +1,6 @@
 """Scoring text with a language model: prediction by partial matching over bytes.
 
-Every byte of a text, and its end, is predicted from the five bytes before it, whatever they
+ASCII letters count as lower case.  Every byte of a text, and its end, is predicted from the five bytes before it, whatever they
 are: contexts run across words and lines.  A context that has not seen the byte escapes to the
 next shorter one, with an estimate from the number of different bytes it has seen; those bytes
 are excluded from then on.  A text's score adds up the code lengths of all its bytes.
@@ -46,7 +46,7 @@ def _mask(n_bytes: int) -> np.uint64:
 
 def grams_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """The gram of every byte and end of the texts, the predicted byte lowest, and how many each text has."""
-    texts = [t or b"" for t in texts]
+    texts = [(t or b"").translate(_LOWER) for t in texts]
     data = _MARK * 7 + b"".join(t + _MARK * ORDER for t in texts)
     # The eight bytes up to each position as one number.
     ending = np.ndarray(len(data) - 7, dtype=">u8", buffer=data, strides=(1,))

@@ -56,7 +56,7 @@ def test_scores_and_counts(spark):
     tokens = {i: words_of(t) + [b"\n"] for i, t in texts.items()}
     counts = Counter(w for i, ws in tokens.items() if i not in held for w in ws)
     n, v = sum(counts.values()), len(counts)
-    data = {i: (t or "").encode() for i, t in texts.items()}
+    data = {i: (t or "").encode().lower() for i, t in texts.items()}  # of bytes, only A-Z
     for frequent in (1 << 19, 4):  # all words and grams looked up in place, or most of them by a join
         rows = {r.doc_id: r for r in score_documents(docs, teaches, frequent_words=frequent, frequent_grams=frequent).collect()}
         assert set(rows) == set(texts)
